@@ -24,7 +24,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.keys import assign_small_dense_ids, dense_ids_counted
 from starmart.operators.relational import conform_schema, unpivot_positional
 from starmart.plans import schemas as S
-from starmart.plans.staging import parse_outcomes_frame, stage_air_frame, stage_records_frame
+from starmart.plans.staging import STAGED_FEEDS_SQL, parse_outcomes_frame, stage_air_frame, stage_records_frame
 from starmart.sources.feeds import (
     AIR_READINGS,
     CRIME_RECORDS,
@@ -302,59 +302,7 @@ def model(spark: SparkSession, data_dir: str) -> StarModel:
 
 
 # ---------------------------------------------------------------------- reference SQL
-# DuckDB SQL over the raw feeds (registered as views under their names) that states the
-# staged feeds, the dimensions and the detail fact.  Queries append their final SELECT.
-
-_VALID_RECORD_MONTH = (
-    "((regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}') "
-    "AND TRY_CAST(split_part({c}, '-', 2) AS INTEGER) BETWEEN 1 AND 12) "
-    "OR (regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
-    "AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL))"
-)
-_VALID_OUTCOME_MONTH = (
-    "(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}') "
-    "AND TRY_CAST(split_part({c}, '-', 2) AS INTEGER) BETWEEN 1 AND 12)"
-)
-
-
-def _record_year(c: str) -> str:
-    return f"CASE WHEN {_VALID_RECORD_MONTH.format(c=c)} THEN TRY_CAST(substr({c}, 1, 4) AS INTEGER) END"
-
-
-def _record_month(c: str) -> str:
-    return f"CASE WHEN {_VALID_RECORD_MONTH.format(c=c)} THEN TRY_CAST(split_part({c}, '-', 2) AS INTEGER) END"
-
-
-_HEAD = "split_part(line, ':', 1)"
-_PIECE = f"substr({_HEAD}, 96, 7)"
-
-STAGED_FEEDS_SQL = f"""
-records AS (
-  SELECT crime_id AS crimeId, {_record_year('month')} AS year, {_record_month('month')} AS month,
-         location AS locationType, lsoa_code AS lsoaCode, lsoa_name AS lsoaName,
-         crime_type AS crimeType, source_id AS sourceId, published_at AS publishedAt
-  FROM crime_records
-),
-outcomes AS (
-  SELECT line, substr({_HEAD}, 18, 64) AS crimeId,
-         CASE WHEN {_VALID_OUTCOME_MONTH.format(c=_PIECE)} THEN TRY_CAST(substr({_PIECE}, 1, 4) AS INTEGER) END AS year,
-         CASE WHEN {_VALID_OUTCOME_MONTH.format(c=_PIECE)} THEN TRY_CAST(split_part({_PIECE}, '-', 2) AS INTEGER) END
-           AS month,
-         CASE WHEN strpos(line, ':') > 0 THEN trim(substr(line, strpos(line, ':') + 1), ' ') END AS outcome,
-         source_id AS sourceId, published_at AS publishedAt
-  FROM outcome_lines WHERE length(line) > 0
-),
-air AS (
-  SELECT {_record_year('month')} AS year, {_record_month('month')} AS month, station,
-         CASE WHEN NOT isnan(nitric_oxide) THEN nitric_oxide END AS nitric_oxide,
-         CASE WHEN NOT isnan(nitrogen_dioxide) THEN nitrogen_dioxide END AS nitrogen_dioxide,
-         CASE WHEN NOT isnan(oxides_of_nitrogen) THEN oxides_of_nitrogen END AS oxides_of_nitrogen,
-         CASE WHEN NOT isnan(ozone) THEN ozone END AS ozone,
-         CASE WHEN NOT isnan(pm10) THEN pm10 END AS pm10,
-         CASE WHEN NOT isnan(pm25) THEN pm25 END AS pm25,
-         CASE WHEN NOT isnan(sulphur_dioxide) THEN sulphur_dioxide END AS sulphur_dioxide
-  FROM air_readings
-)"""
+# DuckDB SQL stating the dimensions, the detail fact and the air fact over the staged feeds.
 
 STAR_MODEL_SQL = STAGED_FEEDS_SQL + """,
 d_time AS (

@@ -33,7 +33,8 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> Warehouse:
         """A new, empty warehouse in the session's shared scratch folder."""
-        return cls(spark, scratch_dir(spark, label), f"starmart_{label}_{uuid.uuid4().hex[:10]}")
+        safe = "".join(ch if ch.isalnum() else "_" for ch in label)
+        return cls(spark, scratch_dir(spark, safe), f"starmart_{safe}_{uuid.uuid4().hex[:10]}")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
