@@ -273,3 +273,49 @@ UNION ALL SELECT 'f_crime', count(*) FROM f_crime
 UNION ALL SELECT 'f_crime_detail', count(*) FROM f_crime_detail"""
 LOAD_ONE_TABLE_SQL = "WITH " + STAR_MODEL_SQL + """
 SELECT 'f_crime' AS tableName, CAST(count(*) AS BIGINT) AS rows FROM f_crime"""
+
+RELOAD_CUTOFF = "2018-01-01 00:00:00"
+
+
+def reload_dimension_keep_ids(spark: SparkSession, data_dir: str, cutoff: str = RELOAD_CUTOFF) -> DataFrame:
+    """Load the location dimension from records published before ``cutoff``, then reload it
+    from all records: old members keep their ids, new ones are numbered after the largest."""
+    from starmart.session import utc_instant
+
+    raw = read_raw(spark, data_dir, CRIME_RECORDS)
+    early = StarModel.from_dir(spark, data_dir).restricted(
+        raw.where(F.col("published_at") < utc_instant(cutoff)), read_raw(spark, data_dir, OUTCOME_LINES))
+    wh = Warehouse.fresh(spark, "reload")
+    wh.write(early.d_location, S.D_LOCATION, schema=S.TABLE_SCHEMAS[S.D_LOCATION])
+    merge_location_members(wh, stage_records_frame(raw))
+    return merge_location_members(wh, stage_records_frame(raw))
+
+
+def merge_location_members(wh: Warehouse, records: DataFrame) -> DataFrame:
+    """Add new location members of ``records`` to the stored dimension, in place."""
+    from starmart.operators.keys import extend_dense_ids
+
+    keys = ["lsoaCode", "lsoaName", "locationType"]
+    merged = extend_dense_ids(wh.read(S.D_LOCATION), records.select(*keys), keys)
+    # Materialise before replacing, because the merge reads the table it replaces.
+    return wh.write(merged.checkpoint(), S.D_LOCATION)
+
+
+RELOAD_DIMENSION_KEEP_IDS_SQL = "WITH " + STAR_MODEL_SQL.replace(
+    "d_location AS (", "d_location_all AS (", 1) + """,
+early AS (
+  SELECT CAST(row_number() OVER (ORDER BY lsoaCode NULLS FIRST, lsoaName NULLS FIRST, locationType NULLS FIRST) - 1
+         AS BIGINT) AS id, lsoaCode, lsoaName, locationType
+  FROM (SELECT DISTINCT lsoa_code AS lsoaCode, lsoa_name AS lsoaName, location AS locationType FROM crime_records
+        WHERE published_at < TIMESTAMPTZ '2018-01-01 00:00:00+00')
+),
+late AS (
+  SELECT lsoaCode, lsoaName, locationType FROM d_location_all a
+  WHERE NOT EXISTS (SELECT 1 FROM early e WHERE e.lsoaCode IS NOT DISTINCT FROM a.lsoaCode
+    AND e.lsoaName IS NOT DISTINCT FROM a.lsoaName AND e.locationType IS NOT DISTINCT FROM a.locationType)
+)
+SELECT id, lsoaCode, lsoaName, locationType FROM early
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id), -1) FROM early) + row_number() OVER (
+         ORDER BY lsoaCode NULLS FIRST, lsoaName NULLS FIRST, locationType NULLS FIRST) AS BIGINT),
+       lsoaCode, lsoaName, locationType FROM late"""
