@@ -43,7 +43,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
 
     def create_table(self, name: str, schema: StructType) -> None:
         """CREATE TABLE IF NOT EXISTS, as Parquet, with the declared columns."""
