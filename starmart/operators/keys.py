@@ -68,7 +68,9 @@ def dense_ids_counted(
     return tagged.select((offset + local).alias(id_col), *cols), running - start
 
 
-def assign_small_dense_ids(members: DataFrame, order_cols: Sequence[str], id_col: str = "id") -> DataFrame:
+def assign_small_dense_ids(
+    members: DataFrame, order_cols: Sequence[str], id_col: str = "id", start: int = 0
+) -> DataFrame:
     """Dense ids through one global window; only for domains with a fixed small bound.
 
     Calendar months are such a domain (twelve per year).  Data-driven domains use
@@ -78,7 +80,8 @@ def assign_small_dense_ids(members: DataFrame, order_cols: Sequence[str], id_col
 
     w = Window.orderBy(*_ordering(order_cols))
     return members.select(
-        (F.row_number().over(w) - 1).cast("long").alias(id_col), *[quoted(c) for c in members.columns]
+        (F.row_number().over(w) - 1 + F.lit(start)).cast("long").alias(id_col),
+        *[quoted(c) for c in members.columns],
     )
 
 
@@ -90,21 +93,38 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
-def extend_dense_ids(
+def new_members(
     existing: DataFrame,
     candidates: DataFrame,
     key_cols: Sequence[str],
     id_col: str = "id",
+    small: bool = False,
 ) -> DataFrame:
-    """Keep every existing member and id; number only new members from ``max(id) + 1``.
+    """Members of ``candidates`` not yet in ``existing``, numbered from ``max(id) + 1``.
 
     New members are found with a null-safe anti-join on the natural key and numbered in
-    natural-key order.  Existing members are never removed.
+    natural-key order (``small`` selects the one-window numbering for calendar-bounded
+    domains).  Appending the result to the stored dimension merges them in place.
     """
     cand = candidates.select(*[quoted(c) for c in key_cols]).distinct()
     old_keys = existing.select(*[quoted(c) for c in key_cols])
     new = cand.join(old_keys, null_safe_condition(cand, old_keys, key_cols), "left_anti")
     top = existing.agg(F.max(quoted(id_col)).alias("m")).first()["m"]
     start = 0 if top is None else int(top) + 1
-    numbered = assign_dense_ids(new, key_cols, id_col=id_col, start=start)
+    if small:
+        return assign_small_dense_ids(new, key_cols, id_col=id_col, start=start)
+    return assign_dense_ids(new, key_cols, id_col=id_col, start=start)
+
+
+def extend_dense_ids(
+    existing: DataFrame,
+    candidates: DataFrame,
+    key_cols: Sequence[str],
+    id_col: str = "id",
+) -> DataFrame:
+    """Keep every existing member and id; number only new members from ``max(id) + 1``.
+
+    Existing members are never removed.
+    """
+    numbered = new_members(existing, candidates, key_cols, id_col)
     return existing.select(quoted(id_col), *[quoted(c) for c in key_cols]).unionByName(numbered)

@@ -293,12 +293,12 @@ def reload_dimension_keep_ids(spark: SparkSession, data_dir: str, cutoff: str =
 
 def merge_location_members(wh: Warehouse, records: DataFrame) -> DataFrame:
     """Add new location members of ``records`` to the stored dimension, in place."""
-    from starmart.operators.keys import extend_dense_ids
+    from starmart.operators.keys import new_members
 
     keys = ["lsoaCode", "lsoaName", "locationType"]
-    merged = extend_dense_ids(wh.read(S.D_LOCATION), records.select(*keys), keys)
-    # Materialise before replacing, because the merge reads the table it replaces.
-    return wh.write(merged.checkpoint(), S.D_LOCATION)
+    # Members are never removed and old ids never change, so merging appends new members.
+    added = new_members(wh.read(S.D_LOCATION), records.select(*keys), keys)
+    return wh.append(added, S.D_LOCATION)
 
 
 RELOAD_DIMENSION_KEEP_IDS_SQL = "WITH " + STAR_MODEL_SQL.replace(
