@@ -21,6 +21,10 @@ from starmart.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
+# Up to this many members, ids come from one ordered window (the count is checked first);
+# beyond it the range-partitioned numbering below keeps the work spread over the cluster.
+SMALL_DIMENSION_ROWS = 100_000
+
 
 def _ordering(order_cols: Sequence[str]):
     return [quoted(c).asc_nulls_first() for c in order_cols]
@@ -46,8 +50,24 @@ def dense_ids_counted(
     order_cols: Sequence[str],
     id_col: str = "id",
     start: int = 0,
+    small_limit: int = SMALL_DIMENSION_ROWS,
+) -> tuple[DataFrame, int]:
+    """:func:`assign_dense_ids` plus the number of members.
+
+    The members are counted first; a set of at most ``small_limit`` members is numbered by
+    one ordered window (its keys are distinct, so the order is total and the ids repeat
+    exactly on recomputation).  Larger sets take the range-partitioned path.
+    """
+    if small_limit > 0:
+        rows = members.count()
+        if rows <= small_limit:
+            return assign_small_dense_ids(members, order_cols, id_col, start), rows
+    return _range_dense_ids(members, order_cols, id_col, start)
+
+
+def _range_dense_ids(
+    members: DataFrame, order_cols: Sequence[str], id_col: str, start: int
 ) -> tuple[DataFrame, int]:
-    """:func:`assign_dense_ids` plus the number of members, known without another job."""
     spark = members.sparkSession
     checkpoint_root(spark)
     order = _ordering(order_cols)

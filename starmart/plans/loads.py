@@ -43,6 +43,8 @@ class Loader:
     def __init__(self, model: StarModel, warehouse: Warehouse):
         self.model = model
         self.warehouse = warehouse
+        # Row counts of tables this loader wrote, when known without another job.
+        self.written_rows: dict[str, int] = {}
 
     # -------------------------------------------------------------- staging
     def stage_feeds(self) -> None:
@@ -61,7 +63,9 @@ class Loader:
             if not self.warehouse.exists(name):
                 raise MissingTable(f"dimension {name} is not loaded")
             df = self.warehouse.read(name)
-            rows = df.count()
+            rows = self.written_rows.get(name)
+            if rows is None:
+                rows = df.count()
             if rows == 0:
                 raise MissingTable(f"dimension {name} is empty; load it first")
             self.model.__dict__[name] = df
@@ -86,7 +90,13 @@ class Loader:
         if table not in S.TABLE_SCHEMAS:
             raise ValueError(f"unknown table {table!r}; expected one of {', '.join(S.LOAD_ORDER)}")
         df = self.build(table)
-        return self.warehouse.write(df, table, mode=mode, schema=S.TABLE_SCHEMAS[table])
+        stored = self.warehouse.write(df, table, mode=mode, schema=S.TABLE_SCHEMAS[table])
+        known = self.model.dim_rows.get(table)
+        if mode == "overwrite" and known is not None:
+            self.written_rows[table] = known
+        else:
+            self.written_rows.pop(table, None)
+        return stored
 
     def load_all(self, recreate: bool = False, stage: bool = True) -> DataFrame:
         """Rebuild every table: dimensions first, then facts; one row count per table."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import assign_dense_ids, assign_small_dense_ids, extend_dense_ids
+from starmart.operators.keys import assign_dense_ids, assign_small_dense_ids, dense_ids_counted, extend_dense_ids
 from starmart.operators.relational import (
     SchemaMismatch,
     conform_schema,
@@ -33,9 +33,14 @@ def test_dense_ids_follow_key_order_nulls_first(spark):
 @pytest.mark.parametrize("parts", [1, 3, 16])
 def test_dense_ids_do_not_depend_on_partitioning(spark, parts):
     base = spark.range(0, 500).select(F.format_string("k%05d", (F.col("id") * 7919) % 500).alias("k"))
-    ids = assign_dense_ids(base.repartition(parts), ["k"])
+    base = base.unionByName(spark.createDataFrame([(None,)], "k string"))
+    ranged, rows = dense_ids_counted(base.repartition(parts), ["k"], small_limit=0)
     small = assign_small_dense_ids(base, ["k"])
-    assert sorted(map(tuple, ids.collect())) == sorted(map(tuple, small.collect()))
+    assert rows == 501
+    assert sorted(map(tuple, ranged.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
+    assert ranged.where("k IS NULL").first()["id"] == 0
+    shifted, _ = dense_ids_counted(base, ["k"], start=10, small_limit=0)
+    assert shifted.agg(F.min("id"), F.max("id")).first() == (10, 510)
 
 
 def test_extend_dense_ids_keeps_old_ids(spark):
