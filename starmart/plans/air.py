@@ -131,16 +131,34 @@ def station_months_over_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_pollutant_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Per valid month: readings, and approximate median and 90th percentile of nitrogen dioxide.
+def closest_rank_values(hist: DataFrame, keys: list[str], value: str, weight: str,
+                        quantiles: dict[str, float]) -> DataFrame:
+    """Per group: the total weight and, for each quantile q, the value whose rank (weight at
+    most it) is closest to q times the total, the smaller value on ties.
 
-    ``percentile_approx`` returns actual readings with a rank error of at most n/accuracy.
+    ``hist`` holds one row per group and distinct value, so the ordered window runs over
+    distinct values, not over the raw rows.
+    """
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumn("rank", F.sum(weight).over(running)).withColumn(
+        "total", F.sum(weight).over(Window.partitionBy(*keys)))
+    picks = [F.min_by(value, F.struct(F.abs(F.col("rank") - F.col("total") * q), F.col(value))).alias(name)
+             for name, q in quantiles.items()]
+    return ranked.groupBy(*keys).agg(F.first("total").alias("total"), *picks)
+
+
+def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid month: readings, and the median and 90th percentile nitrogen dioxide reading.
+
+    Readings are counted per distinct value first (map-side combined), and each quantile is
+    the reading whose rank is closest to q times the count, so it is always an actual reading
+    and as close to the requested rank as the ties in the data allow.
     """
     air = StarModel.from_dir(spark, data_dir).air
     no2 = air.where(F.col("year").isNotNull() & F.col("nitrogen_dioxide").isNotNull())
-    q = F.percentile_approx("nitrogen_dioxide", [0.5, 0.9], accuracy)
-    return no2.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "year", "month", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+    hist = no2.groupBy("year", "month", "nitrogen_dioxide").agg(F.count(F.lit(1)).alias("c"))
+    picked = closest_rank_values(hist, ["year", "month"], "nitrogen_dioxide", "c", {"p50": 0.5, "p90": 0.9})
+    return picked.select("year", "month", F.col("total").cast("long").alias("n"), "p50", "p90")
 
 
 # ---------------------------------------------------------------------- reference SQL
@@ -202,3 +220,17 @@ l AS (SELECT station, 0 AS pos, m0 AS mean FROM sm UNION ALL SELECT station, 1,
 SELECT station, p.pollutionType, CAST(count(mean) AS BIGINT) AS months,
        CAST(count(*) FILTER (WHERE mean > p.norm) AS BIGINT) AS monthsOver
 FROM l JOIN d_air_pollution_type p ON p.id = l.pos GROUP BY station, p.pollutionType"""
+
+APPROX_POLLUTANT_QUANTILES_SQL = "WITH " + STAGED_FEEDS_SQL + """,
+h AS (SELECT year, month, nitrogen_dioxide AS v, count(*) AS c FROM air
+      WHERE year IS NOT NULL AND nitrogen_dioxide IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, sum(c) OVER (PARTITION BY year, month ORDER BY v) AS rank,
+             sum(c) OVER (PARTITION BY year, month) AS total FROM h),
+p50 AS (SELECT year, month, v, row_number() OVER (PARTITION BY year, month ORDER BY abs(rank - total * 0.5), v) AS k
+        FROM r),
+p90 AS (SELECT year, month, v, row_number() OVER (PARTITION BY year, month ORDER BY abs(rank - total * 0.9), v) AS k
+        FROM r)
+SELECT t.year, t.month, CAST(t.total AS BIGINT) AS n, a.v AS p50, b.v AS p90
+FROM (SELECT DISTINCT year, month, total FROM r) t
+JOIN p50 a ON a.year = t.year AND a.month = t.month AND a.k = 1
+JOIN p90 b ON b.year = t.year AND b.month = t.month AND b.k = 1"""

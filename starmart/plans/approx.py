@@ -8,9 +8,10 @@ one row per key (area, or category and lag) before any shuffle, whatever the ske
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.plans.air import closest_rank_values
 from starmart.plans.audits import lag_histogram
 from starmart.plans.staging import STAGED_FEEDS_SQL
 from starmart.session import checkpoint_root
@@ -48,15 +49,13 @@ def approx_median_outcome_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crime category: outcome-record pairs and the median lag in months.
 
     The lag histogram has one row per category and lag value, so the cumulative sum runs
-    over a few hundred rows per category; the median is exact.
+    over a few hundred rows per category; the lag whose rank is closest to half the pairs
+    is chosen exactly.
     """
     hist = lag_histogram(spark, data_dir)
-    w = Window.partitionBy("crimeType").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tot = Window.partitionBy("crimeType")
-    cum = hist.withColumn("cum", F.sum("pairs").over(w)).withColumn("pairsTotal", F.sum("pairs").over(tot))
-    reached = cum.where(F.col("cum") * 2 >= F.col("pairsTotal"))
-    return reached.groupBy("crimeType").agg(
-        F.first("pairsTotal").cast("long").alias("pairs"), F.min("lag").cast("int").alias("medianLag"))
+    picked = closest_rank_values(hist, ["crimeType"], "lag", "pairs", {"medianLag": 0.5})
+    return picked.select("crimeType", F.col("total").cast("long").alias("pairs"),
+                         F.col("medianLag").cast("int").alias("medianLag"))
 
 
 # ---------------------------------------------------------------------- reference SQL
@@ -75,6 +74,6 @@ h AS (
 c AS (
   SELECT crimeType, lag, sum(pairs) OVER (PARTITION BY crimeType ORDER BY lag) AS cum,
          sum(pairs) OVER (PARTITION BY crimeType) AS total FROM h
-)
-SELECT crimeType, CAST(min(total) AS BIGINT) AS pairs, CAST(min(lag) AS INTEGER) AS medianLag
-FROM c WHERE cum * 2 >= total GROUP BY crimeType"""
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY crimeType ORDER BY abs(cum - total * 0.5), lag) AS k FROM c)
+SELECT crimeType, CAST(total AS BIGINT) AS pairs, CAST(lag AS INTEGER) AS medianLag FROM r WHERE k = 1"""

@@ -28,7 +28,7 @@ from starmart.plans.staging import (
     stage_records_frame,
 )
 from starmart.sources.catalog import MissingTable, Warehouse
-from starmart.sources.feeds import AIR_READINGS, CRIME_RECORDS, OUTCOME_LINES, read_raw
+from starmart.sources.feeds import CRIME_RECORDS, OUTCOME_LINES, read_raw
 
 STAGED_RECORDS = "stg_crime_records"
 STAGED_OUTCOMES = "stg_outcomes"
