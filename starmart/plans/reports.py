@@ -112,6 +112,30 @@ def crimes_by_type_source_area_match(spark: SparkSession, data_dir: str) -> Data
         F.col("crimes").cast("long").alias("crimes"), "crimeType", "source")
 
 
+def _area_match_labelled(model: StarModel) -> DataFrame:
+    fact = model.f_crime_area_match
+    locations = model.d_location.select(F.col("id").alias("locationId"), "lsoaCode")
+    outcomes = model.d_crime_outcome_type.select(F.col("id").alias("outcomeId"), "outcome")
+    return (fact.join(_types(model), "crimeTypeId")
+            .join(bounded_broadcast(locations, model.rows_of("d_location")), "locationId")
+            .join(bounded_broadcast(outcomes, model.rows_of("d_crime_outcome_type")), "outcomeId"))
+
+
+def crimes_by_area_type_area_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area-by-type report in area-match mode: each pair counts once per place in its area,
+    so an area's counts are multiplied by its number of places."""
+    labelled = _area_match_labelled(StarModel.from_dir(spark, data_dir))
+    return labelled.groupBy("lsoaCode", "crimeType").agg(F.sum("count").cast("long").alias("crimes")).select(
+        "crimes", "lsoaCode", "crimeType")
+
+
+def crimes_by_type_outcome_area_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-by-outcome report in area-match mode (pairs counted once per place in the area)."""
+    labelled = _area_match_labelled(StarModel.from_dir(spark, data_dir))
+    return labelled.groupBy("crimeType", "outcome").agg(F.sum("count").cast("long").alias("crimes")).select(
+        "crimes", "crimeType", "outcome")
+
+
 def crimes_for_sources(spark: SparkSession, data_dir: str, ids: Iterable[int] = (0,)) -> DataFrame:
     """Detail fact rows for chosen police feeds: location id, crime category and feed name."""
     ids = [int(i) for i in ids]
@@ -253,3 +277,20 @@ SELECT crimeType,
        CAST(sum(CASE WHEN source = 'City' THEN 1 END) AS BIGINT) AS City,
        CAST(sum(CASE WHEN source = 'Metropolitan' THEN 1 END) AS BIGINT) AS Metropolitan
 FROM labelled GROUP BY crimeType"""
+
+_AREA_PAIRS = """,
+area_pairs AS (
+  SELECT r.crimeType, o.outcome, l.lsoaCode
+  FROM outcomes o
+  JOIN records r ON r.crimeId = o.crimeId
+  JOIN d_time t ON t.year = o.year AND t.month = o.month
+  JOIN d_location l ON l.lsoaCode = r.lsoaCode AND l.lsoaName = r.lsoaName
+  JOIN d_crime_type ct ON ct.crimeType = r.crimeType
+  JOIN d_crime_outcome_type ot ON ot.outcome = o.outcome
+)"""
+
+CRIMES_BY_AREA_TYPE_AREA_MATCH_SQL = "WITH " + STAR_MODEL_SQL + _AREA_PAIRS + """
+SELECT CAST(count(*) AS BIGINT) AS crimes, lsoaCode, crimeType FROM area_pairs GROUP BY lsoaCode, crimeType"""
+
+CRIMES_BY_TYPE_OUTCOME_AREA_MATCH_SQL = "WITH " + STAR_MODEL_SQL + _AREA_PAIRS + """
+SELECT CAST(count(*) AS BIGINT) AS crimes, crimeType, outcome FROM area_pairs GROUP BY crimeType, outcome"""
