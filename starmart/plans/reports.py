@@ -102,6 +102,20 @@ def monthly_crime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_type(StarModel.from_dir(spark, data_dir))
 
 
+def crimes_rolling_12_months_by_area(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Per census area and month with crimes: that month's crimes and the total over it and
+    the ``months - 1`` calendar months before it.
+
+    The window is partitioned by area over one row per month with crimes, so even the
+    busiest area holds at most one row per calendar month.
+    """
+    per_month = area_month(StarModel.from_dir(spark, data_dir)).withColumn(
+        "idx", F.col("year") * 12 + F.col("month"))
+    w = Window.partitionBy("lsoaCode").orderBy("idx").rangeBetween(-(months - 1), 0)
+    return per_month.select("lsoaCode", "year", "month", "crimes",
+                            F.sum("crimes").over(w).cast("long").alias("rollingCrimes"))
+
+
 def crimes_by_type_source_area_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship report over the area-match fact (each pair once per place in its area)."""
     model = StarModel.from_dir(spark, data_dir)
@@ -294,3 +308,11 @@ SELECT CAST(count(*) AS BIGINT) AS crimes, lsoaCode, crimeType FROM area_pairs G
 
 CRIMES_BY_TYPE_OUTCOME_AREA_MATCH_SQL = "WITH " + STAR_MODEL_SQL + _AREA_PAIRS + """
 SELECT CAST(count(*) AS BIGINT) AS crimes, crimeType, outcome FROM area_pairs GROUP BY crimeType, outcome"""
+
+CRIMES_ROLLING_12_MONTHS_BY_AREA_SQL = "WITH " + STAR_MODEL_SQL + "," + _LABELLED + """,
+m AS (SELECT lsoaCode, year, month, year * 12 + month AS idx, CAST(count(*) AS BIGINT) AS crimes
+      FROM labelled GROUP BY lsoaCode, year, month)
+SELECT lsoaCode, year, month, crimes,
+       CAST(sum(crimes) OVER (PARTITION BY lsoaCode ORDER BY idx RANGE BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS rollingCrimes
+FROM m"""
