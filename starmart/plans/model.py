@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starmart.functions import flag_exceeds
 from starmart.operators.joins import lookup
 from starmart.operators.keys import assign_small_dense_ids, dense_ids_counted
-from starmart.operators.relational import conform_schema, unpivot_positional
+from starmart.operators.relational import SchemaMismatch, conform_schema, unpivot_positional
 from starmart.plans import schemas as S
 from starmart.plans.staging import STAGED_FEEDS_SQL, parse_outcomes_frame, stage_air_frame, stage_records_frame
 from starmart.sources.feeds import (
@@ -142,7 +142,11 @@ class StarModel:
 
     @cached_property
     def tracked_pollutants(self) -> list[str]:
+        """Names of the air feed columns at the tracked positions (ids 0, 1, 2)."""
         cols = self.raw_air.columns
+        if len(cols) <= max(TRACKED_POLLUTANT_POSITIONS):
+            raise SchemaMismatch(
+                f"air feed has {len(cols)} columns; tracked pollutants sit at positions {TRACKED_POLLUTANT_POSITIONS}")
         return [cols[p] for p in TRACKED_POLLUTANT_POSITIONS]
 
     @cached_property
