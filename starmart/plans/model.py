@@ -171,8 +171,11 @@ class StarModel:
     def _line_counts(self, lines: DataFrame | None = None) -> DataFrame:
         """Outcome lines that can resolve month and label, counted per crime id and outcome."""
         lines = self.outcomes if lines is None else lines
-        usable = lines.where(F.col("outcome").isNotNull()).join(self.time_filter, ["year", "month"], "left_semi")
-        return usable.groupBy("crimeId", "year", "month", "outcome").agg(F.count(F.lit(1)).alias("nl"))
+        usable = lines.where(F.col("outcome").isNotNull() & F.col("year").isNotNull())
+        counted = usable.groupBy("crimeId", "year", "month", "outcome").agg(F.count(F.lit(1)).alias("nl"))
+        # The month members are distinct, so this inner join keeps the counted rows of known
+        # months; applied after the aggregation, the line scan need not wait for the months.
+        return counted.join(self.time_filter, ["year", "month"], "inner")
 
     def _record_counts(self, records: DataFrame | None = None) -> DataFrame:
         """Records that can resolve location and type, counted per crime id and attributes."""

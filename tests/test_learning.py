@@ -1,4 +1,4 @@
-"""Learning queries are judged on held-out months."""
+"""Learning queries are evaluated on held-out months."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Loader contracts: unknown tables and missing dimensions fail clearly; reloads replace."""
+"""Loader behaviour: unknown tables and missing dimensions fail clearly; reloads replace."""
 
 from __future__ import annotations
 
