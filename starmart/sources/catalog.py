@@ -45,12 +45,19 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
 
-    def create_table(self, name: str, schema: StructType) -> None:
-        """CREATE TABLE IF NOT EXISTS, as Parquet, with the declared columns."""
+    def create_table(self, name: str, schema: StructType, bucket_by: str | None = None, buckets: int = 0) -> None:
+        """CREATE TABLE IF NOT EXISTS, as Parquet, with the declared columns.
+
+        With ``bucket_by`` the rows are stored hash-bucketed (and sorted) by that column, so
+        later joins and groupings on it read the table in place instead of shuffling it.
+        """
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        clustered = ""
+        if bucket_by:
+            clustered = f" CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) "
-            f"USING parquet LOCATION '{self.location(name)}'"
+            f"USING parquet{clustered} LOCATION '{self.location(name)}'"
         )
 
     def create_tables(self, schemas: dict[str, StructType], names: Iterable[str] | None = None) -> None:
