@@ -27,7 +27,10 @@ def stream_fact_crime_counts_job(
     ``model`` supplies the static records, month members and feed names.
     """
     months = model.month_members.where(F.col("year").isNotNull()).checkpoint()
-    records = model._record_counts().select("crimeId", "crimeType", "sourceId", "nr").checkpoint()
+    # Hash-partitioned by crime id once and checkpointed (the partitioning is kept), so each
+    # micro-batch shuffles only its new lines to meet the static records in place.
+    records = model._record_counts().select("crimeId", "crimeType", "sourceId", "nr").repartition(
+        "crimeId").checkpoint()
     sources = model.d_source.select(F.col("id").alias("sourceId"), "source").checkpoint()
     lines = parse_outcomes_frame(feed_stream(spark, landing, OUTCOME_LINES, files_per_trigger)).select(
         "crimeId", "year", "month", "outcome")
