@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.relational import preview
 from starmart.plans import schemas as S
 from starmart.plans.model import STAR_MODEL_SQL, StarModel
 from starmart.plans.staging import (
@@ -203,7 +204,7 @@ def time_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_location_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of the location dimension in id order (a top-n, not a full sort)."""
-    return StarModel.from_dir(spark, data_dir).d_location.orderBy("id").limit(n)
+    return preview(StarModel.from_dir(spark, data_dir).d_location, n, order_by=["id"])
 
 
 def load_dim_outcome_type_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import flag_exceeds
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_using, lookup
 from starmart.operators.keys import assign_small_dense_ids, dense_ids_counted
-from starmart.operators.relational import SchemaMismatch, conform_schema, unpivot_positional
+from starmart.operators.relational import (
+    SchemaMismatch,
+    conform_schema,
+    distinct_keys,
+    filter_not_null,
+    group_mean,
+    union_feeds,
+    unpivot_positional,
+)
 from starmart.plans import schemas as S
 from starmart.plans.staging import STAGED_FEEDS_SQL, parse_outcomes_frame, stage_air_frame, stage_records_frame
 from starmart.sources.feeds import (
@@ -98,11 +106,8 @@ class StarModel:
     @cached_property
     def month_members(self) -> DataFrame:
         """Distinct ``(year, month)`` of records and air; invalid months form one NULL member."""
-        return (
-            self.records.select("year", "month")
-            .unionByName(self.air.select("year", "month"))
-            .distinct()
-        )
+        return distinct_keys(
+            union_feeds([self.records.select("year", "month"), self.air.select("year", "month")]), ["year", "month"])
 
     @cached_property
     def d_time(self) -> DataFrame:
@@ -117,17 +122,17 @@ class StarModel:
 
     @cached_property
     def d_location(self) -> DataFrame:
-        members = self.records.select("lsoaCode", "lsoaName", "locationType").distinct()
+        members = distinct_keys(self.records, ["lsoaCode", "lsoaName", "locationType"])
         return self._numbered("d_location", members, ["lsoaCode", "lsoaName", "locationType"])
 
     @cached_property
     def d_crime_type(self) -> DataFrame:
-        members = self.records.select("crimeType").distinct()
+        members = distinct_keys(self.records, ["crimeType"])
         return self._numbered("d_crime_type", members, ["crimeType"])
 
     @cached_property
     def d_crime_outcome_type(self) -> DataFrame:
-        members = self.outcomes.select("outcome").distinct()
+        members = distinct_keys(self.outcomes, ["outcome"])
         return self._numbered("d_crime_outcome_type", members, ["outcome"])
 
     def rows_of(self, name: str) -> int | None:
@@ -154,7 +159,7 @@ class StarModel:
         header = header_rows(self.spark, self.tracked_pollutants)
         norms = self.raw_norms.select(F.col("pollution_type").alias("name"), F.col("norm").cast("int"))
         # The three tracked names are the small side; the norm seed is joined to them.
-        joined = norms.join(F.broadcast(header), "name", "inner")
+        joined = join_using(norms, F.broadcast(header), "name")
         return joined.select(
             F.col("pos").cast("long").alias("id"), F.col("name").alias("pollutionType"), "norm"
         )
@@ -262,7 +267,7 @@ class StarModel:
     def record_ids(self, records: DataFrame | None = None, how: str = "inner") -> DataFrame:
         """Records with an id, with ``locationId`` and ``crimeTypeId`` resolved."""
         records = self.records if records is None else records
-        base = records.where(F.col("crimeId").isNotNull()).select(
+        base = filter_not_null(records, "crimeId").select(
             "crimeId", "lsoaCode", "lsoaName", "locationType", "crimeType", "sourceId"
         )
         out = self._location_id(base, how=how)
@@ -282,12 +287,7 @@ class StarModel:
     @cached_property
     def air_monthly_means(self) -> DataFrame:
         """Unweighted monthly means of the tracked pollutants over valid months."""
-        tracked = self.tracked_pollutants
-        return (
-            self.air.where(F.col("year").isNotNull())
-            .groupBy("year", "month")
-            .agg(*[F.avg(c).alias(c) for c in tracked])
-        )
+        return group_mean(filter_not_null(self.air, "year"), ["year", "month"], self.tracked_pollutants)
 
     @cached_property
     def air_means_long(self) -> DataFrame:

@@ -34,3 +34,14 @@ def test_reloading_a_table_replaces_it(spark):
     first = loader.load(S.D_CRIME_TYPE).count()
     second = Loader(StarModel.from_dir(spark, data_dir("sf0.001")), wh).load(S.D_CRIME_TYPE).count()
     assert first == second > 0
+
+
+def test_star_join_over_stored_tables_equals_flagship(spark):
+    from starmart.plans import reports
+    from starmart.plans.publish import type_source_from_tables
+
+    d = data_dir("sf0.001")
+    loader = Loader(StarModel.from_dir(spark, d), Warehouse.fresh(spark, "star"))
+    loader.load_all()
+    got = sorted(map(tuple, type_source_from_tables(loader.warehouse).collect()))
+    assert got == sorted(map(tuple, reports.crimes_by_type_source(spark, d).collect()))
