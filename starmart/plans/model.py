@@ -41,6 +41,7 @@ from starmart.sources.feeds import (
     POLLUTANT_NORMS,
     read_raw,
 )
+from starmart.session import checkpoint_root
 from starmart.sources.files import header_rows
 
 # Zero-based positions of the tracked pollutants among the air feed's columns; their ids
@@ -64,6 +65,7 @@ class StarModel:
         forces: DataFrame,
     ):
         self.spark = spark
+        checkpoint_root(spark)  # dimensions and facts may checkpoint to the shared folder
         self.raw_records = records
         self.raw_lines = lines
         self.raw_air = air

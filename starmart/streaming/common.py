@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starmart.session import path_exists
+from starmart.session import checkpoint_root, path_exists
 from starmart.sources.feeds import FEED_SCHEMAS
 
 
 def feed_stream(spark: SparkSession, folder: str, feed: str, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files landing in ``folder``, with the feed's declared schema."""
+    checkpoint_root(spark)  # the jobs checkpoint their static sides to the shared folder
     reader = spark.readStream.schema(FEED_SCHEMAS[feed])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
