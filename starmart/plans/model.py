@@ -306,10 +306,6 @@ class StarModel:
         return out.select("timeId", "typeId", flag_exceeds("mean", "norm").alias("normExceeded"))
 
 
-def model(spark: SparkSession, data_dir: str) -> StarModel:
-    return StarModel.from_dir(spark, data_dir)
-
-
 # ---------------------------------------------------------------------- reference SQL
 # DuckDB SQL stating the dimensions, the detail fact and the air fact over the staged feeds.
 

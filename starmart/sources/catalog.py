@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.operators.relational import SchemaMismatch, conform_schema
+from starmart.operators.relational import conform_schema
 from starmart.session import scratch_dir
 
 
@@ -95,10 +95,7 @@ class Warehouse:
         if not self.exists(name):
             self.create_table(name, schema or df.schema)
         stored = self.schema(name)
-        try:
-            conformed = conform_schema(df, stored, name)
-        except SchemaMismatch:
-            raise
+        conformed = conform_schema(df, stored, name)
         conformed.write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
