@@ -172,8 +172,16 @@ class StarModel:
     # ------------------------------------------------------------------ crime facts
     @cached_property
     def time_filter(self) -> DataFrame:
-        """Valid months of the month dimension (bounded by the calendar, so broadcast)."""
-        return F.broadcast(self.month_members.where(F.col("year").isNotNull()))
+        """Valid months of the month dimension (bounded by the calendar, so broadcast).
+
+        When the month dimension is already at hand (e.g. read from the warehouse) its
+        members are used; otherwise they are derived from the feeds without numbering.
+        """
+        if "d_time" in self.__dict__:
+            months = self.d_time.select("year", "month")
+        else:
+            months = self.month_members
+        return F.broadcast(months.where(F.col("year").isNotNull()))
 
     def _line_counts(self, lines: DataFrame | None = None) -> DataFrame:
         """Outcome lines that can resolve month and label, counted per crime id and outcome."""
