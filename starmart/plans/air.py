@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import month_index
-from starmart.operators.relational import unpivot_positional
+from starmart.operators.relational import filter_not_null, group_mean, unpivot_positional
 from starmart.plans.model import STAR_MODEL_SQL, StarModel
 from starmart.plans.staging import STAGED_FEEDS_SQL
 from starmart.sources.feeds import POLLUTANTS
@@ -131,6 +131,24 @@ def station_months_over_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_exceedance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, tracked pollutant and station: months with a station-level mean, months over
+    the norm, and the station's rank within the year and pollutant (1 = most months over)."""
+    model = StarModel.from_dir(spark, data_dir)
+    tracked = model.tracked_pollutants
+    station_month = group_mean(filter_not_null(model.air, "year"), ["station", "year", "month"], tracked)
+    long = unpivot_positional(station_month, ["station", "year", "month"], tracked, value="mean")
+    types = model.d_air_pollution_type.select(F.col("id").cast("int").alias("pos"), "pollutionType", "norm")
+    per_year = long.join(F.broadcast(types), "pos").groupBy("year", "pollutionType", "station").agg(
+        F.count("mean").alias("months"),
+        F.count(F.when(F.col("mean") > F.col("norm"), 1)).alias("monthsOver"),
+    )
+    # One row per station in each (year, pollutant) group: bounded by the number of stations.
+    w = Window.partitionBy("year", "pollutionType").orderBy(F.col("monthsOver").desc())
+    return per_year.withColumn("rank", F.rank().over(w).cast("int")).select(
+        "year", "pollutionType", "station", "months", "monthsOver", "rank")
+
+
 def closest_rank_values(hist: DataFrame, keys: list[str], value: str, weight: str,
                         quantiles: dict[str, float]) -> DataFrame:
     """Per group: the total weight and, for each quantile q, the value whose rank (weight at
@@ -234,3 +252,19 @@ SELECT t.year, t.month, CAST(t.total AS BIGINT) AS n, a.v AS p50, b.v AS p90
 FROM (SELECT DISTINCT year, month, total FROM r) t
 JOIN p50 a ON a.year = t.year AND a.month = t.month AND a.k = 1
 JOIN p90 b ON b.year = t.year AND b.month = t.month AND b.k = 1"""
+
+STATION_EXCEEDANCE_BY_YEAR_SQL = "WITH " + STAR_MODEL_SQL + """,
+sm AS (
+  SELECT station, year, month, avg(nitrogen_dioxide) AS m0, avg(ozone) AS m1, avg(pm10) AS m2
+  FROM air WHERE year IS NOT NULL GROUP BY station, year, month
+),
+l AS (SELECT station, year, 0 AS pos, m0 AS mean FROM sm UNION ALL SELECT station, year, 1, m1 FROM sm
+      UNION ALL SELECT station, year, 2, m2 FROM sm),
+y AS (
+  SELECT year, p.pollutionType, station, CAST(count(mean) AS BIGINT) AS months,
+         CAST(count(*) FILTER (WHERE mean > p.norm) AS BIGINT) AS monthsOver
+  FROM l JOIN d_air_pollution_type p ON p.id = l.pos GROUP BY year, p.pollutionType, station
+)
+SELECT year, pollutionType, station, months, monthsOver,
+       CAST(rank() OVER (PARTITION BY year, pollutionType ORDER BY monthsOver DESC) AS INTEGER) AS rank
+FROM y"""
