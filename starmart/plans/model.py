@@ -48,6 +48,9 @@ from starmart.sources.files import header_rows
 # are 0, 1 and 2 in this order.
 TRACKED_POLLUTANT_POSITIONS = (3, 5, 6)
 
+# Upper bound on month members: four-digit years times twelve months, plus the NULL member.
+MONTH_MEMBERS_BOUND = 10_000 * 12 + 1
+
 NATURAL_KEYS = ["year", "month", "lsoaCode", "lsoaName", "locationType", "crimeType", "sourceId", "outcome"]
 FACT_KEYS = ["timeId", "locationId", "crimeTypeId", "sourceId", "outcomeId"]
 
@@ -138,9 +141,9 @@ class StarModel:
         return self._numbered("d_crime_outcome_type", members, ["outcome"])
 
     def rows_of(self, name: str) -> int | None:
-        """Known row count of a dimension (months: bounded by the calendar)."""
-        if name == "d_time":
-            return 0  # a few hundred calendar months at most: always broadcast
+        """Known row count, or bound, of a dimension; ``None`` when unknown."""
+        if name == S.D_TIME:
+            return MONTH_MEMBERS_BOUND
         return self.dim_rows.get(name)
 
     @cached_property
