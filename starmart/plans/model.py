@@ -40,6 +40,7 @@ from starmart.sources.feeds import (
     POLICE_FORCES,
     POLLUTANT_NORMS,
     read_raw,
+    stored_columns,
 )
 from starmart.session import checkpoint_root
 from starmart.sources.files import header_rows
@@ -74,6 +75,9 @@ class StarModel:
         self.raw_air = air
         self.raw_norms = norms
         self.raw_forces = forces
+        # Where the air feed's files are, when known: its stored column order decides the
+        # tracked pollutants, so it is read from the files rather than from a schema.
+        self.air_source: tuple[str, str] | None = None
         # Row counts of the dimensions numbered so far (known without extra jobs); they
         # decide which lookups broadcast the dimension.
         self.dim_rows: dict[str, int] = {}
@@ -81,7 +85,7 @@ class StarModel:
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> StarModel:
         """Read the five feeds from a folder holding one Parquet dataset per feed."""
-        return cls(
+        model = cls(
             spark,
             read_raw(spark, data_dir, CRIME_RECORDS),
             read_raw(spark, data_dir, OUTCOME_LINES),
@@ -89,10 +93,14 @@ class StarModel:
             read_raw(spark, data_dir, POLLUTANT_NORMS),
             read_raw(spark, data_dir, POLICE_FORCES),
         )
+        model.air_source = (data_dir, AIR_READINGS)
+        return model
 
     def restricted(self, records: DataFrame, lines: DataFrame) -> StarModel:
         """The same model over other record and outcome feeds (e.g. rows published by a date)."""
-        return StarModel(self.spark, records, lines, self.raw_air, self.raw_norms, self.raw_forces)
+        model = StarModel(self.spark, records, lines, self.raw_air, self.raw_norms, self.raw_forces)
+        model.air_source = self.air_source
+        return model
 
     # ------------------------------------------------------------------ staged feeds
     @cached_property
@@ -153,7 +161,10 @@ class StarModel:
     @cached_property
     def tracked_pollutants(self) -> list[str]:
         """Names of the air feed columns at the tracked positions (ids 0, 1, 2)."""
-        cols = self.raw_air.columns
+        if self.air_source is not None:
+            cols = stored_columns(self.spark, *self.air_source)
+        else:
+            cols = self.raw_air.columns
         if len(cols) <= max(TRACKED_POLLUTANT_POSITIONS):
             raise SchemaMismatch(
                 f"air feed has {len(cols)} columns; tracked pollutants sit at positions {TRACKED_POLLUTANT_POSITIONS}")

@@ -89,9 +89,20 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The feed exactly as stored."""
-    return spark.read.parquet(feed_path(data_dir, name))
+def read_raw(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """The feed's rows.
+
+    By default the declared schema is given to the reader: columns bind by name and no job
+    is spent inferring the schema from file footers.  ``declared=False`` reads the schema
+    the files actually carry (column order and types), for checks of the files themselves.
+    """
+    reader = spark.read.schema(FEED_SCHEMAS[name]) if declared else spark.read
+    return reader.parquet(feed_path(data_dir, name))
+
+
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Column names of a feed in the order its files store them (reads one footer)."""
+    return spark.read.parquet(feed_path(data_dir, name)).columns
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
