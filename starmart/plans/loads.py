@@ -61,7 +61,7 @@ class Loader:
     def use_stored_dimensions(self, names: Iterable[str]) -> None:
         """Make the model resolve ids through the stored dimensions."""
         for name in names:
-            if not self.warehouse.exists(name):
+            if not self.warehouse.attach(name):
                 raise MissingTable(f"dimension {name} is not loaded")
             df = self.warehouse.read(name)
             rows = self.written_rows.get(name)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,8 +44,21 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table is registered in this warehouse's catalog database."""
         return self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
 
+    def attach(self, name: str) -> bool:
+        """Register a table that an earlier session stored below the root (its catalog entry
+        is gone when the catalog lives in memory); False when no stored rows are found."""
+        if self.exists(name):
+            return True
+        try:
+            stored = self.spark.read.parquet(self.location(name)).schema
+        except AnalysisException:
+            return False
+        self.create_table(name, stored)
+        return True
+
     def create_table(self, name: str, schema: StructType, bucket_by: str | None = None, buckets: int = 0) -> None:
         """CREATE TABLE IF NOT EXISTS, as Parquet, with the declared columns.
 

@@ -45,3 +45,15 @@ def test_star_join_over_stored_tables_equals_flagship(spark):
     loader.load_all()
     got = sorted(map(tuple, type_source_from_tables(loader.warehouse).collect()))
     assert got == sorted(map(tuple, reports.crimes_by_type_source(spark, d).collect()))
+
+
+def test_stored_tables_are_found_by_a_new_catalog(spark):
+    d = data_dir("sf0.001")
+    first = Warehouse.fresh(spark, "persist")
+    Loader(StarModel.from_dir(spark, d), first).load_all()
+    expected = first.read(S.F_CRIME).count()
+    # Another database name over the same root stands for a later session with an empty catalog.
+    later = Warehouse(spark, first.root, first.database + "_later")
+    fact = Loader(StarModel.from_dir(spark, d), later).load(S.F_CRIME)
+    assert fact.count() == expected > 0
+    assert not later.exists("no_such_table")
