@@ -67,8 +67,12 @@ class StarModel:
         air: DataFrame,
         norms: DataFrame,
         forces: DataFrame,
+        include_outcome_months: bool = False,
     ):
         self.spark = spark
+        # By default months come from records and air readings only, so outcomes in other
+        # months are dropped; with this flag outcome months join the month dimension too.
+        self.include_outcome_months = include_outcome_months
         checkpoint_root(spark)  # dimensions and facts may checkpoint to the shared folder
         self.raw_records = records
         self.raw_lines = lines
@@ -98,7 +102,8 @@ class StarModel:
 
     def restricted(self, records: DataFrame, lines: DataFrame) -> StarModel:
         """The same model over other record and outcome feeds (e.g. rows published by a date)."""
-        model = StarModel(self.spark, records, lines, self.raw_air, self.raw_norms, self.raw_forces)
+        model = StarModel(self.spark, records, lines, self.raw_air, self.raw_norms, self.raw_forces,
+                          self.include_outcome_months)
         model.air_source = self.air_source
         return model
 
@@ -118,9 +123,12 @@ class StarModel:
     # ------------------------------------------------------------------ dimensions
     @cached_property
     def month_members(self) -> DataFrame:
-        """Distinct ``(year, month)`` of records and air; invalid months form one NULL member."""
-        return distinct_keys(
-            union_feeds([self.records.select("year", "month"), self.air.select("year", "month")]), ["year", "month"])
+        """Distinct ``(year, month)`` of records and air (and outcomes when asked); invalid
+        months form one NULL member."""
+        feeds = [self.records.select("year", "month"), self.air.select("year", "month")]
+        if self.include_outcome_months:
+            feeds.append(self.outcomes.select("year", "month"))
+        return distinct_keys(union_feeds(feeds), ["year", "month"])
 
     @cached_property
     def d_time(self) -> DataFrame:

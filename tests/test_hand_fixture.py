@@ -146,3 +146,13 @@ def test_sample_variant_paths():
     assert scan_feed_variant("/in", "AirQuality.csv") == "/in/AirQuality.csv"
     assert scan_feed_variant("/in/", "AirQuality.csv", small=True) == "/in/AirQuality1000.csv"
     assert scan_feed_variant("/in", "Outcomes", small=True) == "/in/Outcomes1000"
+
+
+def test_outcome_months_can_join_the_month_dimension(spark):
+    model = StarModel(spark, *feeds(spark), include_outcome_months=True)
+    # The malformed line's missing month adds the NULL member, as invalid record months do.
+    assert [tuple(r) for r in model.d_time.orderBy("id").collect()] == [
+        (0, None, None), (1, 1, 2019), (2, 2, 2019), (3, 3, 2019), (4, 9, 2019)]
+    assert model.f_crime_detail.count() == 6
+    assert rows(reports.type_outcome(model)) == [
+        (1, "Drugs", "Charged"), (2, "Burglary", "Fined"), (3, "Burglary", "Charged")]
