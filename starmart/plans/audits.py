@@ -185,22 +185,29 @@ def latest_outcome_per_crime(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_crime_drop_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome lines and pairs lost at each stage of the crime fact load, in load order.
 
-    One left join of id-resolved lines to id-resolved records classifies every pair by the
-    first lookup that drops it.
+    Lines are counted per crime id and by which of their lookups fail, records likewise;
+    one left join of those counts classifies every (line, record) pair by the first lookup
+    that drops it, and pairs are counted as products, so a crime id shared by many lines
+    and records never expands into its pairs.
     """
     model = StarModel.from_dir(spark, data_dir)
-    lines = model.line_ids(how="left")
-    recs = model.record_ids(how="left").withColumn("hit", F.lit(True))
-    joined = lines.join(recs.drop("sourceId"), "crimeId", "left")
+    lines = model.line_ids(how="left").groupBy(
+        "crimeId", F.col("timeId").isNull().alias("noTime"), F.col("outcomeId").isNull().alias("noOutcome")
+    ).agg(F.count(F.lit(1)).alias("nl"))
+    recs = model.record_ids(how="left").groupBy(
+        "crimeId", F.col("locationId").isNull().alias("noLocation"), F.col("crimeTypeId").isNull().alias("noType")
+    ).agg(F.count(F.lit(1)).alias("nr"))
+    joined = lines.join(recs, "crimeId", "left")
     stage = (
-        F.when(F.col("hit").isNull(), "no_record")
-        .when(F.col("timeId").isNull(), "no_time")
-        .when(F.col("locationId").isNull(), "no_location")
-        .when(F.col("outcomeId").isNull(), "no_outcome")
-        .when(F.col("crimeTypeId").isNull(), "no_type")
+        F.when(F.col("nr").isNull(), "no_record")
+        .when(F.col("noTime"), "no_time")
+        .when(F.col("noLocation"), "no_location")
+        .when(F.col("noOutcome"), "no_outcome")
+        .when(F.col("noType"), "no_type")
         .otherwise("kept")
     )
-    staged = joined.groupBy(stage.alias("stage")).agg(F.count(F.lit(1)).alias("rows"))
+    weight = F.col("nl") * F.coalesce(F.col("nr"), F.lit(1))
+    staged = joined.groupBy(stage.alias("stage")).agg(F.sum(weight).alias("rows"))
     total = model.outcomes.agg(F.lit("lines").alias("stage"), F.count(F.lit(1)).alias("rows"))
     order = ["lines", "no_record", "no_time", "no_location", "no_outcome", "no_type", "kept"]
     stages = spark.createDataFrame([(s, i) for i, s in enumerate(order)], "stage string, ord int")
