@@ -189,17 +189,29 @@ def top_outcomes_per_crime_type(spark: SparkSession, data_dir: str, limit: int =
 
 
 def top_areas_by_crimes(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The census areas with the most crimes, ranked, ties at the edge included."""
+    """The census areas with the most crimes, ranked, ties at the edge included.
+
+    An area's rank is 1 + the number of areas with strictly more crimes, so it depends only
+    on its total: the distinct totals are ranked (at most ``limit`` of them can reach a rank
+    of ``limit``) and the ranks are broadcast back to the areas, however many tie.
+    """
     base = area_type(StarModel.from_dir(spark, data_dir))
     per_area = base.groupBy("lsoaCode").agg(F.sum("crimes").cast("long").alias("crimes"))
-    # The area totals are reduced to the ranked few with a distributed top-n before the
-    # single ordered window, so the window sees at most a handful of rows.
-    edge = per_area.select("crimes").distinct().orderBy(F.col("crimes").desc()).limit(limit)
-    floor = edge.agg(F.min("crimes").alias("floor")).first()["floor"]
-    if floor is None:
-        return spark.createDataFrame([], "lsoaCode string, crimes bigint, rank int")
-    candidates = per_area.where(F.col("crimes") >= F.lit(int(floor)))
-    return ranked(candidates, [], "crimes", limit).select("lsoaCode", "crimes", "rank")
+    return top_ranked(per_area, "crimes", limit).select("lsoaCode", "crimes", "rank")
+
+
+def top_ranked(rows: DataFrame, measure: str, limit: int) -> DataFrame:
+    """Rows whose rank (1 + rows with strictly more ``measure``) is at most ``limit``.
+
+    Ranks depend only on the measure, so the distinct values are ranked (at most ``limit``
+    of them can reach rank ``limit``) and broadcast back; no window spans the rows.
+    """
+    values = rows.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+    top = values.orderBy(F.col(measure).desc()).limit(limit)
+    # At most ``limit`` rows: the running count of rows above each value gives its rank.
+    above = Window.orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = top.select(measure, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return rows.join(F.broadcast(ranks.where(F.col("rank") <= limit)), measure)
 
 
 def report_matrix_type_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,15 @@ def test_legacy_outcome_dimension(spark, folder):
         SELECT trim(raw, ' ') FROM (SELECT DISTINCT CASE WHEN strpos(line, ':') > 0 THEN split_part(line, ':', 2) END
                                     AS raw FROM outcome_lines WHERE length(line) > 0)""", d)
     assert sorted((r["outcome"] or "") for r in rows) == sorted((r[0] or "") for r in expected)
+
+
+def test_top_ranked_keeps_ties_at_the_edge(spark):
+    # Made-up area totals: three tie for first, two for fourth, many tie below the edge.
+    totals = [("a", 9), ("b", 9), ("c", 9), ("d", 7), ("e", 7), ("f", 5)] + [(f"z{i}", 1) for i in range(50)]
+    df = spark.createDataFrame(totals, "lsoaCode string, crimes bigint")
+    got = sorted(tuple(r) for r in reports.top_ranked(df, "crimes", 4).select("lsoaCode", "crimes", "rank").collect())
+    assert got == [("a", 9, 1), ("b", 9, 1), ("c", 9, 1), ("d", 7, 4), ("e", 7, 4)]
+    got6 = reports.top_ranked(df, "crimes", 6).collect()
+    assert {r["lsoaCode"] for r in got6} == {"a", "b", "c", "d", "e", "f"}
+    got7 = reports.top_ranked(df, "crimes", 7).collect()
+    assert len(got7) == 56 and {r["rank"] for r in got7 if r["crimes"] == 1} == {7}
