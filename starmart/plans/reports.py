@@ -68,9 +68,11 @@ def report_matrix(report: DataFrame, key: str, series: str, values: Iterable[str
 
 
 def ranked(report: DataFrame, partition: list[str], measure: str, limit: int) -> DataFrame:
-    """Rows whose rank (1 + rows with strictly more ``measure``) is at most ``limit``."""
-    w = Window.partitionBy(*partition).orderBy(F.col(measure).desc()) if partition else \
-        Window.orderBy(F.col(measure).desc())
+    """Rows whose rank within their ``partition`` group (1 + rows of the group with strictly
+    more ``measure``) is at most ``limit``; use :func:`top_ranked` for a ranking over all rows."""
+    if not partition:
+        raise ValueError("ranked needs partition columns; use top_ranked for a global ranking")
+    w = Window.partitionBy(*partition).orderBy(F.col(measure).desc())
     return report.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= limit)
 
 
