@@ -110,7 +110,8 @@ class Loader:
         counts = []
         for table in S.LOAD_ORDER:
             stored = self.load(table)
-            counts.append((table, stored.count()))
+            known = self.written_rows.get(table)
+            counts.append((table, known if known is not None else stored.count()))
         return wh.spark.createDataFrame(counts, "tableName string, rows bigint")
 
 
