@@ -2,7 +2,8 @@
 
 Ids are zero-based, gap-free and follow the sort order of the natural key (NULLs first,
 text by code point), so loading the same data twice gives the same ids whatever the
-partitioning.  The numbering never funnels the dimension through one task: members are
+partitioning.  Members are counted first: a set of at most ``SMALL_DIMENSION_ROWS`` is
+numbered by one ordered window.  A larger one never goes through one task: members are
 range-partitioned and sorted, the result is checkpointed (range bounds are sampled, so
 recomputation could otherwise move rows between partitions), each partition numbers its
 rows locally, and a per-partition offset - one number per partition, collected to the
