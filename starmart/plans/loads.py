@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import new_members
 from starmart.operators.relational import preview
 from starmart.plans import schemas as S
 from starmart.plans.model import STAR_MODEL_SQL, StarModel
@@ -29,7 +30,15 @@ from starmart.plans.staging import (
     stage_records_frame,
 )
 from starmart.sources.catalog import MissingTable, Warehouse
-from starmart.sources.feeds import CRIME_RECORDS, OUTCOME_LINES, read_raw
+from starmart.sources.feeds import OUTCOME_LINES, read_raw
+
+# Natural keys of the dimensions that can be merged in place.
+MERGE_KEYS = {
+    S.D_TIME: ["year", "month"],
+    S.D_LOCATION: ["lsoaCode", "lsoaName", "locationType"],
+    S.D_CRIME_TYPE: ["crimeType"],
+    S.D_CRIME_OUTCOME_TYPE: ["outcome"],
+}
 
 STAGED_RECORDS = "stg_crime_records"
 STAGED_OUTCOMES = "stg_outcomes"
@@ -99,6 +108,29 @@ class Loader:
             self.written_rows.pop(table, None)
         return stored
 
+    def merge_dimension(self, table: str) -> DataFrame:
+        """Add this run's new members to a stored dimension, keeping every existing id.
+
+        New members (a NULL-safe anti-join on the natural key) are numbered from the largest
+        stored id plus one and appended; members are never removed, so facts loaded earlier
+        stay valid.  A dimension not stored yet is loaded in full.
+        """
+        if table not in MERGE_KEYS:
+            raise ValueError(f"{table} cannot be merged; expected one of {', '.join(MERGE_KEYS)}")
+        if not self.warehouse.attach(table):
+            return self.load(table)
+        m = self.model
+        candidates = {
+            S.D_TIME: lambda: m.month_members,
+            S.D_LOCATION: lambda: m.records,
+            S.D_CRIME_TYPE: lambda: m.records,
+            S.D_CRIME_OUTCOME_TYPE: lambda: m.outcomes,
+        }[table]()
+        keys = MERGE_KEYS[table]
+        added = new_members(self.warehouse.read(table), candidates.select(*keys), keys, small=(table == S.D_TIME))
+        self.written_rows.pop(table, None)
+        return self.warehouse.append(added, table)
+
     def load_all(self, recreate: bool = False, stage: bool = True) -> DataFrame:
         """Rebuild every table: dimensions first, then facts; one row count per table."""
         wh = self.warehouse
@@ -231,13 +263,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("warehouse", help="warehouse root folder (shared storage)")
     parser.add_argument("--database", default="starmart")
     parser.add_argument("--recreate", action="store_true", help="drop and recreate all tables first")
+    parser.add_argument("--keep-ids", action="store_true",
+                        help="for a dimension: add new members only, keeping stored ids")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"starmart-load-{args.table}").getOrCreate()
     loader = Loader(StarModel.from_dir(spark, args.input), Warehouse(spark, args.warehouse, args.database))
     if args.table == "all":
         loader.load_all(recreate=args.recreate).show(truncate=False)
     else:
-        stored = loader.load(args.table)
+        stored = loader.merge_dimension(args.table) if args.keep_ids else loader.load(args.table)
         print(f"{args.table}: {stored.count()} rows")
 
 
@@ -294,23 +328,13 @@ def reload_dimension_keep_ids(spark: SparkSession, data_dir: str, cutoff: str =
     from all records: old members keep their ids, new ones are numbered after the largest."""
     from starmart.session import utc_instant
 
-    raw = read_raw(spark, data_dir, CRIME_RECORDS)
-    early = StarModel.from_dir(spark, data_dir).restricted(
-        raw.where(F.col("published_at") < utc_instant(cutoff)), read_raw(spark, data_dir, OUTCOME_LINES))
+    model = StarModel.from_dir(spark, data_dir)
+    early = model.restricted(model.raw_records.where(F.col("published_at") < utc_instant(cutoff)), model.raw_lines)
     wh = Warehouse.fresh(spark, "reload")
-    wh.write(early.d_location, S.D_LOCATION, schema=S.TABLE_SCHEMAS[S.D_LOCATION])
-    merge_location_members(wh, stage_records_frame(raw))
-    return merge_location_members(wh, stage_records_frame(raw))
-
-
-def merge_location_members(wh: Warehouse, records: DataFrame) -> DataFrame:
-    """Add new location members of ``records`` to the stored dimension, in place."""
-    from starmart.operators.keys import new_members
-
-    keys = ["lsoaCode", "lsoaName", "locationType"]
-    # Members are never removed and old ids never change, so merging appends new members.
-    added = new_members(wh.read(S.D_LOCATION), records.select(*keys), keys)
-    return wh.append(added, S.D_LOCATION)
+    Loader(early, wh).load(S.D_LOCATION)
+    Loader(model, wh).merge_dimension(S.D_LOCATION)
+    # Merging the same data again adds nothing.
+    return Loader(StarModel.from_dir(spark, data_dir), wh).merge_dimension(S.D_LOCATION)
 
 
 RELOAD_DIMENSION_KEEP_IDS_SQL = "WITH " + STAR_MODEL_SQL.replace(

@@ -57,3 +57,22 @@ def test_stored_tables_are_found_by_a_new_catalog(spark):
     fact = Loader(StarModel.from_dir(spark, d), later).load(S.F_CRIME)
     assert fact.count() == expected > 0
     assert not later.exists("no_such_table")
+
+
+def test_merging_a_dimension_keeps_ids_and_adds_new_members(spark):
+    from pyspark.sql import functions as F
+
+    d = data_dir("sf0.001")
+    full = StarModel.from_dir(spark, d)
+    # Only some categories at first: the first load sees records of two categories.
+    first_types = [r[0] for r in full.records.select("crimeType").distinct().orderBy("crimeType").limit(2).collect()]
+    partial = full.restricted(full.raw_records.where(F.col("crime_type").isin(first_types)), full.raw_lines)
+    wh = Warehouse.fresh(spark, "merge_dim")
+    before = {r["crimeType"]: r["id"] for r in Loader(partial, wh).load(S.D_CRIME_TYPE).collect()}
+    after = {r["crimeType"]: r["id"] for r in
+             Loader(StarModel.from_dir(spark, d), wh).merge_dimension(S.D_CRIME_TYPE).collect()}
+    assert all(after[k] == v for k, v in before.items())
+    assert set(after) == {r[0] for r in full.records.select("crimeType").distinct().collect()}
+    assert sorted(after.values()) == list(range(len(after)))
+    with pytest.raises(ValueError):
+        Loader(full, wh).merge_dimension(S.F_CRIME)
