@@ -107,6 +107,7 @@ def assign_small_dense_ids(
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    """Join condition where every key matches NULL to NULL."""
     cond = None
     for k in keys:
         part = left[k].eqNullSafe(right[k])

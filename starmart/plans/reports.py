@@ -47,11 +47,13 @@ def area_type(model: StarModel) -> DataFrame:
 
 
 def area_month(model: StarModel) -> DataFrame:
+    """Crimes per census area and outcome month."""
     agg = model.crime_counts.groupBy("lsoaCode", "year", "month").agg(F.sum("count").alias("crimes"))
     return agg.select("lsoaCode", "year", "month", F.col("crimes").cast("long").alias("crimes"))
 
 
 def month_type(model: StarModel) -> DataFrame:
+    """Crimes per outcome month and crime category."""
     agg = model.crime_counts.groupBy("year", "month", "crimeType").agg(F.sum("count").alias("crimes"))
     return agg.select("year", "month", "crimeType", F.col("crimes").cast("long").alias("crimes"))
 

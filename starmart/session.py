@@ -63,6 +63,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def session_time_zone(spark: SparkSession) -> str:
+    """The session time zone, in which month() and year() read timestamps."""
     return spark.conf.get("spark.sql.session.timeZone") or os.environ.get("TZ", "UTC")
 
 

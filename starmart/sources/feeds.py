@@ -86,6 +86,7 @@ REQUIRED_COLUMNS: dict[str, list[tuple[str, str]]] = {
 
 
 def feed_path(data_dir: str, name: str) -> str:
+    """Path of a feed's Parquet dataset inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -119,6 +120,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, columns: Sequence[s
 
 
 def type_family(dtype) -> str:
+    """Coarse family of a Spark type: text, integer, numeric, boolean or the type name."""
     if isinstance(dtype, StringType):
         return "text"
     if isinstance(dtype, (IntegerType, LongType)) or dtype.typeName() in ("short", "byte"):
@@ -131,6 +133,7 @@ def type_family(dtype) -> str:
 
 
 def family_fits(actual: str, wanted: str) -> bool:
+    """Whether a column of one type family can serve where another is wanted."""
     if wanted == "numeric":
         return actual in ("numeric", "integer")
     return actual == wanted

@@ -46,6 +46,7 @@ def scan_header(spark: SparkSession, path: str, positions: Sequence[int]) -> Dat
 
 
 def header_rows(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Rows ``(pos, name)`` for the given names, ``pos`` 0, 1, 2, ..."""
     return spark.range(1).select(
         F.posexplode(F.array(*[F.lit(n) for n in names])).alias("pos", "name")
     ).select(F.col("pos").cast("long").alias("pos"), "name")

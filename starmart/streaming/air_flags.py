@@ -25,6 +25,7 @@ FACT_SCHEMA = "timeId bigint, typeId bigint, normExceeded boolean"
 
 
 def tracked_names() -> list[str]:
+    """Tracked pollutant columns of the declared air feed, in id order."""
     cols = [f.name for f in FEED_SCHEMAS[AIR_READINGS].fields]
     return [cols[p] for p in TRACKED_POLLUTANT_POSITIONS]
 
