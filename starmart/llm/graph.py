@@ -63,18 +63,21 @@ def in_blocks(rows: DataFrame, keys: list[str], node: str, size: int) -> DataFra
 
     A key with up to size rows is one block, and keys with a single row are dropped.  A larger
     one is cut into parts, and each pair of parts makes a block, of about twice that size.
-    Adds the columns part_a and part_b, which name the block together with the keys."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("rows_of_key")).where(F.col("rows_of_key") > 1)
-    parts = F.ceil(F.col("rows_of_key") / size)
-    own = F.pmod(F.xxhash64(node), parts)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(parts - 2, F.lit(0).cast("long"))))
-    # With one part there is one block; otherwise a part meets each other part once.
-    met = rows.join(counts, keys).withColumn("own", own).withColumn("other", other)
-    met = met.withColumn("other", F.when(F.col("rows_of_key") <= size, F.col("own")).otherwise(F.col("other") + (F.col("other") >= F.col("own")).cast("long")))
+    Adds the columns part_a and part_b, which name the block together with the keys, own, the
+    row's part, and pairs: whether pairs of rows of that part count in this block.  (Pairs of
+    rows of two parts meet in one block only.)"""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    counts = counts.select(*keys, F.ceil(F.col("n") / size).alias("parts"))
+    own, parts, apart = F.col("own"), F.col("parts"), F.col("apart")
+    other = F.pmod(own + apart, parts)
     return (
-        met.withColumn("part_a", F.least("own", "other"))
-        .withColumn("part_b", F.greatest("own", "other"))
-        .drop("own", "other", "rows_of_key")
+        rows.join(counts, keys)
+        .withColumn("own", F.pmod(F.xxhash64(node), parts))
+        .withColumn("apart", F.explode(F.sequence(F.least(parts - 1, F.lit(1)), F.greatest(parts - 1, F.lit(0)))))
+        .withColumn("part_a", F.least(own, other))
+        .withColumn("part_b", F.greatest(own, other))
+        .withColumn("pairs", apart <= 1)
+        .drop("apart", "parts")
     )
 
 
