@@ -23,6 +23,8 @@ DIMENSIONS = 1024
 FIT_TEXTS = 5_000
 #: What a text without letters gets instead of a language.
 UNKNOWN = "und"
+#: From this length on, a text must resemble its language more than random letters would.
+SURE_CHARS = 200
 #: Letter triples whose vectors are held at once.
 TRIPLES = 8192
 
@@ -146,6 +148,20 @@ def identify(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
+def drop_unrecognized(docs: DataFrame) -> DataFrame:
+    """The documents in one of the languages that docs has labels for, with all their columns.
+
+    Rejected are texts without letters, and texts of SURE_CHARS or more whose profile is as far
+    from every language as random letters are.  Shorter texts have the benefit of the doubt.
+    Without any labels, all texts with letters stay."""
+    known = prototypes(docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang"))
+    if not known:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predictor(known)(F.col("text"))
+    least = F.when(F.length("text") < SURE_CHARS, -1.0).otherwise(3 / DIMENSIONS**0.5)
+    return docs.where((found["lang"] != UNKNOWN) & (found["score"] > least))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return identify(table(spark, data_dir, "documents"))

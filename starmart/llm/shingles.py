@@ -38,12 +38,14 @@ def powers(of: int, n: int) -> np.ndarray:
 def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of all texts in order, and each text's first word as an index
     (one more entry than texts)."""
-    return runs_of([(t or "").lower().encode("utf-8", "replace") for t in texts], WORD_BYTE)
+    found, first, _ = runs_of([(t or "").lower().encode("utf-8", "replace") for t in texts], WORD_BYTE)
+    return found, first
 
 
-def runs_of(parts: list[bytes], word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs_of(parts: list[bytes], word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """As words_of, for encoded texts and any table of the 256 byte values that make up words
-    (a line break must not be one: it separates the texts)."""
+    (a line break must not be one: it separates the texts).  Also the last two bytes of every
+    word as a number."""
     sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) + 1
     data = np.frombuffer(b"\n".join([b"", *parts, b""]), dtype=np.uint8)
     inside = word_byte[data]
@@ -55,7 +57,7 @@ def runs_of(parts: list[bytes], word_byte: np.ndarray) -> tuple[np.ndarray, np.n
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
     found = (sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts]
     first = np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)]))
-    return mixed(found), first
+    return mixed(found), first, data[ends - 2].astype(np.int64) * 256 + data[ends - 1]
 
 
 WORD_BYTE = np.zeros(256, dtype=bool)
