@@ -185,9 +185,13 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, _, endings = tokens_of(list(batch["text"]))
-            distinct, at, n = np.unique(found, return_index=True, return_counts=True)
-            yield pd.DataFrame({"token": distinct.view(np.int64), "ending": endings[at], "n": n})
+            parts = []
+            for some in passes(list(batch["text"])):
+                found, _, endings = tokens_of(list(batch["text"][some]))
+                distinct, at, n = np.unique(found, return_index=True, return_counts=True)
+                parts.append(pd.DataFrame({"token": distinct.view(np.int64), "ending": endings[at].astype(np.int32), "n": n}))
+            if parts:
+                yield pd.concat(parts).groupby("token", as_index=False).agg({"ending": "min", "n": "sum"})
 
     rows = texts.select("text").mapInPandas(counted, "token long, ending int, n long")
     return rows.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
