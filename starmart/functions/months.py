@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted month spellings: yyyy-M or yyyy-MM, and yyyy-MM-dd.
-YEAR_MONTH_PATTERN = r"^[0-9]{4}-[0-9]{1,2}$"
-FULL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+YEAR_MONTH_PATTERN = r"^[0-9]{4}-[0-9]{1,2}\z"
+FULL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _as_col(c: Column | str) -> Column:

@@ -30,7 +30,7 @@ from starmart.plans.staging import (
     stage_records_frame,
 )
 from starmart.sources.catalog import MissingTable, Warehouse
-from starmart.sources.feeds import OUTCOME_LINES, read_raw
+from starmart.sources.feeds import FEED_SCHEMAS, OUTCOME_LINES, read_raw, require_columns
 
 # Natural keys of the dimensions that can be merged in place.
 MERGE_KEYS = {
@@ -55,6 +55,7 @@ class Loader:
         self.warehouse = warehouse
         # Row counts of tables this loader wrote, when known without another job.
         self.written_rows: dict[str, int] = {}
+        self.feeds_checked = False
 
     # -------------------------------------------------------------- staging
     def stage_feeds(self) -> None:
@@ -95,10 +96,19 @@ class Loader:
             return m.dimension(table)
         raise ValueError(f"unknown table {table!r}; expected one of {', '.join(S.LOAD_ORDER)}")
 
+    def check_feeds(self) -> None:
+        """Fail if the stored feeds lack a column that the loads need (once for each loader)."""
+        if self.model.air_source and not self.feeds_checked:
+            data_dir, _ = self.model.air_source
+            for name in FEED_SCHEMAS:
+                require_columns(read_raw(self.model.spark, data_dir, name, declared=False), name)
+            self.feeds_checked = True
+
     def load(self, table: str, mode: str = "overwrite") -> DataFrame:
         """Build one table and write it (replacing its rows by default)."""
         if table not in S.TABLE_SCHEMAS:
             raise ValueError(f"unknown table {table!r}; expected one of {', '.join(S.LOAD_ORDER)}")
+        self.check_feeds()
         df = self.build(table)
         stored = self.warehouse.write(df, table, mode=mode, schema=S.TABLE_SCHEMAS[table])
         known = self.model.dim_rows.get(table)

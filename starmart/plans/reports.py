@@ -175,7 +175,11 @@ def crimes_cube_type_source(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("crimes").cast("long").alias("crimes"),
         F.grouping_id("crimeType", "source").cast("int").alias("rolledUp"),
     )
-    return cube.select("crimeType", "source", "rolledUp", "crimes")
+    # A cube over no rows has no grand total, so that comes from an aggregate of its own.
+    total = base.agg(F.coalesce(F.sum("crimes"), F.lit(0)).cast("long").alias("crimes")).select(
+        F.lit(None).cast("string").alias("crimeType"), F.lit(None).cast("string").alias("source"),
+        F.lit(3).alias("rolledUp"), "crimes")
+    return cube.where(F.col("rolledUp") < 3).select("crimeType", "source", "rolledUp", "crimes").unionByName(total)
 
 
 def crime_type_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

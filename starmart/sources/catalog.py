@@ -79,8 +79,13 @@ class Warehouse:
             self.create_table(name, schemas[name])
 
     def drop_tables(self, names: Iterable[str]) -> None:
-        """DROP TABLE IF EXISTS for each name."""
+        """Empty and drop each table that exists, here or stored by an earlier session.
+
+        Emptying it first removes the rows from storage, so a table that is attached again
+        later is empty and no load can use it."""
         for name in names:
+            if self.attach(name):
+                self.write(self.spark.createDataFrame([], self.schema(name)), name)
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def schema(self, name: str) -> StructType:
@@ -91,13 +96,6 @@ class Warehouse:
             raise MissingTable(f"table {name} does not exist in {self.database}")
         return self.spark.table(self.qualified(name))
 
-    def read_loaded(self, name: str) -> DataFrame:
-        """Read a table a load depends on; fail clearly when it is missing or empty."""
-        df = self.read(name)
-        if df.limit(1).count() == 0:
-            raise MissingTable(f"table {name} is empty; load it first")
-        return df
-
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", schema: StructType | None = None) -> DataFrame:
         """Replace (default) or append the table's rows, creating it when absent.
 

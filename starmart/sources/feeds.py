@@ -106,6 +106,21 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return spark.read.parquet(feed_path(data_dir, name)).columns
 
 
+class FeedMismatch(RuntimeError):
+    """A feed lacks a column that the loads need, or has it with another type."""
+
+
+def require_columns(df: DataFrame, name: str) -> None:
+    """Fail unless the feed, read with its stored schema, has every column the loads need.
+
+    A reader that is given the declared schema fills missing columns with NULLs, so loads
+    check the files themselves first."""
+    stored = {f.name: type_family(f.dataType) for f in df.schema.fields}
+    wrong = [f"{c} ({family})" for c, family in REQUIRED_COLUMNS[name] if not family_fits(stored.get(c, "missing"), family)]
+    if wrong:
+        raise FeedMismatch(f"feed {name} needs {', '.join(wrong)}")
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The feed's columns by name, cast to their declared types (only ``columns`` if given)."""
     from pyspark.sql import functions as F

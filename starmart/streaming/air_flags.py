@@ -49,7 +49,7 @@ def stream_air_norm_flags_job(
     paths: StreamPaths,
     records: DataFrame,
     pollution_types: DataFrame,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume newly landed air files and return the stored air fact.
 

@@ -20,7 +20,7 @@ COUNTS_SCHEMA = "crimes bigint, crimeType string, source string"
 
 
 def stream_fact_crime_counts_job(
-    spark: SparkSession, landing: str, paths: StreamPaths, model: StarModel, files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, paths: StreamPaths, model: StarModel, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume newly landed outcome-line files; return crimes per crime type and feed.
 

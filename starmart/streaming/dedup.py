@@ -17,12 +17,14 @@ from starmart.streaming.common import StreamPaths, feed_stream, read_table, run_
 
 
 def stream_records_dedup_job(
-    spark: SparkSession, landing: str, paths: StreamPaths, files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, paths: StreamPaths, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume newly landed record files; return every distinct row once."""
     columns = [f.name for f in FEED_SCHEMAS[CRIME_RECORDS].fields]
     records = feed_stream(spark, landing, CRIME_RECORDS, files_per_trigger)
-    digest = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    # JSON keeps only milliseconds of a timestamp, so it gets the microseconds as a number.
+    exact = [F.unix_micros(c).alias(c) if c == "published_at" else F.col(c) for c in columns]
+    digest = F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
     distinct_rows = records.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
     run_until_caught_up(distinct_rows.writeStream.format("parquet").option("path", paths.table("records"))
                         .option("checkpointLocation", paths.checkpoint("records")))

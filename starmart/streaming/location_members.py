@@ -20,7 +20,7 @@ KEYS = ["lsoaCode", "lsoaName", "locationType"]
 
 
 def stream_new_location_members_job(
-    spark: SparkSession, landing: str, paths: StreamPaths, files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, paths: StreamPaths, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume newly landed record files; return the location dimension."""
     triples = stage_records_frame(feed_stream(spark, landing, CRIME_RECORDS, files_per_trigger)).select(*KEYS)

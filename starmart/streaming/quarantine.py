@@ -30,7 +30,7 @@ def malformed_reason(line: Column) -> Column:
 
 
 def stream_outcome_quarantine_job(
-    spark: SparkSession, landing: str, paths: StreamPaths, files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, paths: StreamPaths, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume newly landed outcome-line files; return the quarantine table's rows."""
     lines = feed_stream(spark, landing, OUTCOME_LINES, files_per_trigger).where(F.length("line") > 0)

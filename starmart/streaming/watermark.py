@@ -20,7 +20,7 @@ COUNTS_SCHEMA = "year int, month int, outcomes bigint"
 
 def stream_outcomes_with_watermark_job(
     spark: SparkSession, landing: str, paths: StreamPaths, lateness: str = "92 days",
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume newly landed outcome-line files; return the closed months' counts."""
     lines = parse_outcomes_frame(feed_stream(spark, landing, OUTCOME_LINES, files_per_trigger))

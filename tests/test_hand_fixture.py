@@ -34,7 +34,7 @@ OUTCOMES = [
 ]
 AIR = [("2019-01", 190.0, 100.0, 60.0), ("2019-01", 210.0, 150.0, None), ("2019-03", 201.0, None, 50.0)]
 NORMS = [("nitrogen_dioxide", 200), ("ozone", 120), ("pm10", 50)]
-SOURCES = [(0, "London"), (1, "Metropolitan_area")]
+SOURCES = [(0, "Northshire"), (1, "Southshire")]
 
 
 def outcome_line(crime_id: str, month: str, label: str) -> str:
