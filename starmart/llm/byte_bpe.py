@@ -11,8 +11,10 @@ associative, and decoding is plain concatenation.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Stretches up to this many bytes are encoded directly.
 LEAF_BYTES = 24
 #: Pieces and borders that a task remembers; the memory is emptied when full.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,8 +40,7 @@ class TreeEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.fitting: dict[tuple[bytes, bytes], bool] = {}
-        self.leaves: dict[bytes, list[bytes]] = {}
+        self.fitting: dict[int, bool] = {}
 
     def merged(self, piece: bytes) -> list[bytes]:
         """The tokens of a short piece: the neighbours of lowest rank are merged, over and over."""
@@ -61,12 +62,13 @@ class TreeEncoder:
 
     def fit(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens stay as they are beside each other."""
-        pair = (left, right)
-        if pair not in self.fitting:
+        pair = self.ranks[left] << 32 | self.ranks[right]
+        found = self.fitting.get(pair)
+        if found is None:
             if len(self.fitting) > REMEMBERED:
                 self.fitting.clear()
-            self.fitting[pair] = self.merged(left + right) == [left, right]
-        return self.fitting[pair]
+            found = self.fitting[pair] = self.merged(left + right) == [left, right]
+        return found
 
     def join(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
         """The tokens of two neighbouring stretches together, from the tokens of each."""
@@ -81,18 +83,33 @@ class TreeEncoder:
             width *= 2
 
     def encode(self, piece: bytes) -> list[bytes]:
-        """The tokens of one piece; a piece that is a token of the vocabulary stays whole."""
-        return [piece] if piece in self.ranks else self.reduce(piece)
+        """The tokens of one piece; a piece that is a token of the vocabulary stays whole.
+
+        A short piece is read from the left, always taking the longest token that fits the one
+        before it, and going back where none does.  All neighbours fit in the end."""
+        if piece in self.ranks:
+            return [piece]
+        if len(piece) > LEAF_BYTES:
+            return self.reduce(piece)
+        ranks, fit, tokens, start, end = self.ranks, self.fit, [], 0, len(piece) - 1
+        while start < len(piece):
+            while end > start:
+                token = piece[start:end]
+                if token in ranks and (not tokens or fit(tokens[-1], token)):
+                    break
+                end -= 1
+            if end > start:
+                tokens.append(token)
+                start, end = end, len(piece)
+            else:
+                end = start - 1
+                start -= len(tokens.pop())
+        return tokens
 
     def reduce(self, piece: bytes) -> list[bytes]:
         """The merged tokens of a stretch, halved until the parts are short."""
         if len(piece) <= LEAF_BYTES:
-            found = self.leaves.get(piece)
-            if found is None:
-                if len(self.leaves) > REMEMBERED:
-                    self.leaves.clear()
-                found = self.leaves[piece] = self.merged(piece)
-            return found
+            return self.merged(piece)
         half = len(piece) // 2
         return self.join(self.reduce(piece[:half]), self.reduce(piece[half:]))
 
@@ -100,32 +117,33 @@ class TreeEncoder:
 NEVER = 1 << 60
 
 
+class PieceIds(dict):
+    """The ids of every piece of a text met so far; a new piece is encoded on first use."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tree = TreeEncoder(ranks)
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        tokens = self.tree.encode(piece.encode("utf-8", "replace"))
+        found = self[piece] = array("i", [self.tree.ranks[t] for t in tokens]).tobytes()
+        return found
+
+
 def encoder(rank_file: str, split_pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
     """A column function: text to its token ids (an empty array for NULL)."""
     ranks = read_ranks(rank_file)
 
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import numpy as np
         import regex
 
-        tree, cut = TreeEncoder(ranks), regex.compile(split_pattern).findall
-        known: dict[str, bytes] = {}
-
-        def ids(text: str) -> np.ndarray:
-            pieces = cut(text)
-            for piece in set(pieces).difference(known):
-                tokens = tree.encode(piece.encode("utf-8", "replace"))
-                known[piece] = np.array([ranks[t] for t in tokens], dtype=np.int32).tobytes()
-            return np.frombuffer(b"".join([known[p] for p in pieces]), dtype=np.int32)
-
+        known, cut = PieceIds(ranks), regex.compile(split_pattern).findall
         for texts in batches:
-            out = []
-            for text in texts:
-                out.append(ids(text or ""))
-                if len(known) > REMEMBERED:
-                    known.clear()
-            yield pd.Series(out, dtype=object)
+            yield pd.Series(
+                [np.frombuffer(b"".join(map(known.__getitem__, cut(t or ""))), dtype=np.int32) for t in texts], dtype=object
+            )
 
     return encoded
 

@@ -58,7 +58,7 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def contexts(classes: np.ndarray, first: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the tokens at the given places: the classes of the RECENT tokens before them, and the
     start of their window."""
-    begin = np.repeat(first[:-1], np.diff(first))[at]
+    begin = first[np.searchsorted(first, at, side="right") - 1]
     back = at[:, None] - np.arange(1, RECENT + 1)
     recent = np.where(back >= begin[:, None], classes[np.maximum(back, 0)], BEFORE)
     return recent, np.maximum(begin, at - WINDOW)
@@ -92,15 +92,15 @@ class LogBilinear:
             some = at[k : k + BATCH]
             recent, start = contexts(classes, first, some)
             n, rows = len(some), np.arange(len(some))
-            inputs = [np.zeros((n, CLASSES + 1), dtype=np.float32) for _ in range(RECENT + 1)]
+            inputs = np.zeros((RECENT + 1, n, CLASSES + 1), dtype=np.float32)
             for j in range(RECENT):
-                inputs[j][rows, recent[:, j]] = 1
+                inputs[j, rows, recent[:, j]] = 1
             back = some[:, None] - np.arange(1, WINDOW + 1)
             inside = back >= start[:, None]
             cells = (rows[:, None] * (CLASSES + 1) + classes[np.maximum(back, 0)])[inside]
             window = np.bincount(cells, minlength=n * (CLASSES + 1)).reshape(n, -1)
             inputs[RECENT] += window / np.maximum(inside.sum(axis=1), 1)[:, None]
-            vectors = [x @ self.given for x in inputs]
+            vectors = [*(self.given[recent[:, j]] for j in range(RECENT)), inputs[RECENT] @ self.given]
             hidden = sum(v * c for v, c in zip(vectors, self.context))
             target, noise = classes[some], random.choice(CLASSES, NOISE, p=shares)
             # Log-odds that a class was real and not one of NOISE drawn ones.
@@ -123,20 +123,24 @@ class LogBilinear:
 
     def scores(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The natural log-probability of the class of every token, given those before it."""
-        out = np.empty(len(classes))
+        out = np.empty(len(classes), dtype=np.float32)
+        weighted = self.given * self.context[:, None]
         sums = np.zeros((len(classes) + 1, DIMENSIONS))
-        np.cumsum(self.given[classes], axis=0, out=sums[1:])
-        for k in range(0, len(classes), 8192):
-            at = np.arange(k, min(k + 8192, len(classes)))
+        np.cumsum(weighted[RECENT][classes], axis=0, out=sums[1:])
+        across = np.ascontiguousarray(self.predicted.T)
+        # The logits of one step stay in a core's cache.
+        for k in range(0, len(classes), 512):
+            at = np.arange(k, min(k + 512, len(classes)))
             recent, start = contexts(classes, first, at)
-            mean = (sums[at] - sums[start]) / np.maximum(at - start, 1)[:, None]
-            hidden = (mean * self.context[RECENT]).astype(np.float32)
+            hidden = ((sums[at] - sums[start]) / np.maximum(at - start, 1)[:, None]).astype(np.float32)
             for j in range(RECENT):
-                hidden += self.given[recent[:, j]] * self.context[j]
-            logits = hidden @ self.predicted.T + self.bias
+                hidden += weighted[j][recent[:, j]]
+            logits = hidden @ across
+            logits += self.bias
             logits -= logits.max(axis=1, keepdims=True)
-            out[at] = logits[at - k, classes[at]] - np.log(np.exp(logits).sum(axis=1))
-        return out
+            real = logits[at - k, classes[at]]
+            out[at] = real - np.log(np.exp(logits, out=logits).sum(axis=1))
+        return out.astype(np.float64)
 
 
 class Vocabulary:
