@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 PASS_CHARS = 2_000_000
 
 
+#: Spark's limit on what a Python worker gets at once, and the one for texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a folder that holds a Parquet dataset per table."""
+    """One table of a folder that holds a Parquet dataset per table.
+
+    Batches for Python workers are cut by size as well as by rows from then on in this session,
+    as ten thousand long texts need not fit into a worker."""
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
