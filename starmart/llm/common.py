@@ -14,6 +14,8 @@ PASS_CHARS = 2_000_000
 
 #: Spark's limit on what a Python worker gets at once, and the one for texts.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+#: Spark's setting of how many partitions files are cut into at least.
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +27,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stable_row_id(docs: DataFrame) -> Column:
+    """A number for each row that is the same whenever docs is read again from its files.
+
+    Spark cuts files into partitions by the number of cores it sees, which changes when
+    executors are lost or added.  The first call fixes that number for the session."""
+    spark = docs.sparkSession
+    if spark.conf.get(SPLITS_SETTING, None) is None:
+        spark.conf.set(SPLITS_SETTING, str(spark.sparkContext.defaultParallelism))
+    return F.monotonically_increasing_id()
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in the given folder, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import table
+from starmart.llm.common import stable_row_id, table
 from starmart.session import checkpoint_root
 
 #: Runs merged into one in a round.
@@ -92,7 +92,7 @@ def drop_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
 
     docs must give the same rows in the same order when it is read again, as files do."""
     checkpoint_root(docs.sparkSession)
-    row_id = F.monotonically_increasing_id()
+    row_id = stable_row_id(docs)
     groups = duplicate_groups(text_rows(docs, row_id).checkpoint(), keep)
     dropped = groups.where(F.col("row_id") != F.col("keep_row")).select(F.col("row_id").alias(ROW))
     return docs.withColumn(ROW, row_id).join(dropped, ROW, "left_anti").drop(ROW)

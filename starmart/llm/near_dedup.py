@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import passes, table
+from starmart.llm.common import passes, stable_row_id, table
 from starmart.llm.graph import components, forest, in_blocks, whole_blocks
 from starmart.llm.shingles import mixed, shingles_of
 from starmart.session import checkpoint_root
@@ -213,7 +213,7 @@ def mark_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     group_id (the smallest doc_id of its group), group_size and kept, true for one row of each
     group.  Texts without words (NULL, empty, only punctuation) are never duplicates.  Other
     columns are ignored."""
-    rows = near_groups(docs, F.monotonically_increasing_id(), similarity).checkpoint()
+    rows = near_groups(docs, stable_row_id(docs), similarity).checkpoint()
     groups = rows.groupBy("group").agg(
         F.min("doc_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -226,7 +226,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     """The documents with one row of each group of near duplicates, with all its columns.
 
     docs must give the same rows in the same order when it is read again, as files do."""
-    row_id = F.monotonically_increasing_id()
+    row_id = stable_row_id(docs)
     groups = near_groups(docs, row_id, similarity)
     dropped = groups.where(F.col("row_id") != F.col("group")).select(F.col("row_id").alias(ROW))
     return docs.withColumn(ROW, row_id).join(dropped, ROW, "left_anti").drop(ROW)
