@@ -2,12 +2,10 @@
 
 Ids are zero-based, gap-free and follow the sort order of the natural key (NULLs first,
 text by code point), so loading the same data twice gives the same ids whatever the
-partitioning.  Members are counted first: a set of at most ``SMALL_DIMENSION_ROWS`` is
-numbered by one ordered window.  A larger one never goes through one task: members are
-range-partitioned and sorted, the result is checkpointed (range bounds are sampled, so
-recomputation could otherwise move rows between partitions), each partition numbers its
-rows locally, and a per-partition offset - one number per partition, collected to the
-driver - turns local positions into global ids.
+partitioning.  Members are computed once and checkpointed.  Then they are range-partitioned,
+sorted and checkpointed again (range bounds are sampled, so recomputation could otherwise move
+rows between partitions), each partition numbers its rows, and a per-partition offset - one
+number per partition, collected to the driver - turns local positions into global ids.
 """
 
 from __future__ import annotations
@@ -22,10 +20,6 @@ from starmart.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
-# Up to this many members, ids come from one ordered window (the count is checked first);
-# beyond it the range-partitioned numbering below keeps the work spread over the cluster.
-SMALL_DIMENSION_ROWS = 100_000
-
 
 def _ordering(order_cols: Sequence[str]):
     return [quoted(c).asc_nulls_first() for c in order_cols]
@@ -47,30 +41,11 @@ def assign_dense_ids(
 
 
 def dense_ids_counted(
-    members: DataFrame,
-    order_cols: Sequence[str],
-    id_col: str = "id",
-    start: int = 0,
-    small_limit: int = SMALL_DIMENSION_ROWS,
-) -> tuple[DataFrame, int]:
-    """:func:`assign_dense_ids` plus the number of members.
-
-    The members are counted first; a set of at most ``small_limit`` members is numbered by
-    one ordered window (its keys are distinct, so the order is total and the ids repeat
-    exactly on recomputation).  Larger sets take the range-partitioned path.
-    """
-    if small_limit > 0:
-        rows = members.count()
-        if rows <= small_limit:
-            return assign_small_dense_ids(members, order_cols, id_col, start), rows
-    return _range_dense_ids(members, order_cols, id_col, start)
-
-
-def _range_dense_ids(
-    members: DataFrame, order_cols: Sequence[str], id_col: str, start: int
+    members: DataFrame, order_cols: Sequence[str], id_col: str = "id", start: int = 0
 ) -> tuple[DataFrame, int]:
-    spark = members.sparkSession
-    checkpoint_root(spark)
+    """:func:`assign_dense_ids` plus the number of members."""
+    checkpoint_root(members.sparkSession)
+    members = members.checkpoint()
     order = _ordering(order_cols)
     ranged = members.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn("_row", F.monotonically_increasing_id())

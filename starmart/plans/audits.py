@@ -79,6 +79,16 @@ def conflicting_crime_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.where(F.col("variants") >= 2)
 
 
+def records_outside_own_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose area belongs to another force than the reporting one, per force pair and month."""
+    raw = read_feed(spark, data_dir, CRIME_RECORDS, ["reported_by", "falls_within", "month"])
+    year, month = month_parts("month")
+    return raw.where(F.col("falls_within") != F.col("reported_by")).groupBy(
+        F.col("reported_by").alias("reportedBy"), F.col("falls_within").alias("fallsWithin"),
+        year.alias("year"), month.alias("month"),
+    ).agg(F.count(F.lit(1)).alias("records"))
+
+
 def area_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Census area codes recorded with more than one area name spelling."""
     recs = _records(spark, data_dir).where(F.col("lsoaCode").isNotNull())
@@ -107,13 +117,12 @@ def _record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome lines whose crime id matches no record of either force, written to a quarantine."""
-    lines = _lines(spark, data_dir)
-    orphans = lines.join(_record_ids(spark, data_dir), "crimeId", "left_anti").select(
-        "line", "crimeId", "sourceId", "publishedAt")
+    known = _record_ids(spark, data_dir).withColumn("known", F.lit(True))
     wh = Warehouse.fresh(spark, "orphans")
-    wh.write(lines.join(_record_ids(spark, data_dir), "crimeId", "left_semi").select(
-        "line", "crimeId", "sourceId", "publishedAt"), "matched_outcome_lines")
-    return wh.write(orphans, "quarantine_orphan_outcomes")
+    checked = wh.write(_lines(spark, data_dir).join(known, "crimeId", "left").select(
+        "line", "crimeId", "sourceId", "publishedAt", F.coalesce("known", F.lit(False)).alias("known")),
+        "checked_outcome_lines")
+    return wh.write(checked.where(~F.col("known")).drop("known"), "quarantine_orphan_outcomes")
 
 
 def crimes_without_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,6 +270,11 @@ SELECT crime_id AS crimeId, CAST(count(*) AS BIGINT) AS variants, CAST(sum(n) AS
        min(fp) AS firstPublished, max(lp) AS lastPublished
 FROM v GROUP BY crime_id HAVING count(*) >= 2"""
 
+RECORDS_OUTSIDE_OWN_FORCE_SQL = """
+SELECT reported_by AS reportedBy, falls_within AS fallsWithin, """ + _record_year("month") + """ AS year,
+       """ + _record_month("month") + """ AS month, CAST(count(*) AS BIGINT) AS records
+FROM crime_records WHERE falls_within <> reported_by GROUP BY 1, 2, 3, 4"""
+
 AREA_NAME_CONFLICTS_SQL = """
 SELECT lsoa_code AS lsoaCode, CAST(count(DISTINCT coalesce(lsoa_name, chr(0) || 'null')) AS BIGINT) AS names,
        CAST(count(*) AS BIGINT) AS rows

@@ -12,10 +12,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import month_index
+from starmart.plans.cases import month_of, year_of
 from starmart.plans.model import StarModel
 
 CRIME_LAGS = (1, 2, 3, 12)
@@ -40,27 +41,40 @@ def _split(df: DataFrame, holdout: int) -> tuple[DataFrame, DataFrame, int]:
     return df.where(F.col("idx") <= cut), df.where(F.col("idx") > cut), cut
 
 
+def monthly_series(counts: DataFrame) -> DataFrame:
+    """(crimeType, idx, crimes) for every category and month of the counts and the month after
+    them, 0 where a category had no crimes and NULL in that coming month."""
+    counts = counts.withColumn("idx", month_index("year", "month")).select("crimeType", "idx", "crimes").checkpoint()
+    span = F.broadcast(counts.agg(F.min("idx").alias("first"), F.max("idx").alias("last")))
+    months = counts.select("crimeType").distinct().join(span).select(
+        "crimeType", "last", F.explode(F.sequence("first", F.col("last") + 1)).alias("idx"))
+    known = F.when(F.col("idx") <= F.col("last"), F.coalesce("crimes", F.lit(0.0)))
+    return months.join(counts, ["crimeType", "idx"], "left").select("crimeType", "idx", known.alias("crimes"))
+
+
 def forecast_monthly_crimes(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
-    """Per crime category and held-out month: actual crimes, forecast, and absolute error.
+    """Forecast crimes per category for the month after the data and for the months before it.
 
-    A linear regression on the counts 1, 2, 3 and 12 months earlier (0 when a month had no
-    crimes) and the calendar month is trained on all earlier months of every category.
-    """
+    A linear regression on the counts 1, 2, 3 and 12 months earlier and their yearly mean is
+    trained on the months before the last `holdout` ones that have a full year of history.  The
+    held-out months come with actual crimes and the forecast's error, the coming month without."""
     counts = StarModel.from_dir(spark, data_dir).crime_counts.groupBy("crimeType", "year", "month").agg(
         F.sum("count").cast("double").alias("crimes"))
-    series = counts.withColumn("idx", month_index("year", "month"))
-    feats = with_lags(series, ["crimeType"], "crimes", CRIME_LAGS, 0.0).withColumn(
-        "calendarMonth", F.col("month").cast("double"))
-    train, test, _ = _split(feats, holdout)
-    cols = [f"lag{k}" for k in CRIME_LAGS] + ["calendarMonth"]
+    series = monthly_series(counts)
+    year_before = Window.partitionBy("crimeType").orderBy("idx").rowsBetween(-12, -1)
+    feats = with_lags(series.withColumn("yearMean", F.avg("crimes").over(year_before)), ["crimeType"], "crimes",
+                      CRIME_LAGS, None).dropna(subset=[f"lag{k}" for k in CRIME_LAGS]).checkpoint()
+    train, test, _ = _split(feats, holdout + 1)
+    if train.isEmpty():
+        raise ValueError(f"a forecast needs more than {holdout + 12} months of crimes")
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="features"),
+        VectorAssembler(inputCols=[f"lag{k}" for k in CRIME_LAGS] + ["yearMean"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="crimes", regParam=0.1),
-    ]).fit(train.checkpoint())
-    scored = model.transform(test)
+    ]).fit(train)
     forecast = F.greatest(F.col("prediction"), F.lit(0.0))
-    return scored.select(
-        "crimeType", "year", "month", F.col("crimes").cast("long").alias("crimes"), forecast.alias("forecast"),
+    return model.transform(test).select(
+        "crimeType", year_of(F.col("idx")).alias("year"), month_of(F.col("idx")).alias("month"),
+        F.col("crimes").cast("long").alias("crimes"), forecast.alias("forecast"),
         F.abs(forecast - F.col("crimes")).alias("absError"),
     )
 

@@ -15,13 +15,14 @@ from __future__ import annotations
 import argparse
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import new_members
-from starmart.operators.relational import preview
+from starmart.functions import split_field, trim_spaces
+from starmart.operators.keys import assign_dense_ids, new_members
+from starmart.operators.relational import preview, union_feeds
 from starmart.plans import schemas as S
-from starmart.plans.model import STAR_MODEL_SQL, StarModel
+from starmart.plans.model import FACT_KEYS, STAR_MODEL_SQL, StarModel, labelled_crime_fact
 from starmart.plans.staging import (
     outcome_quarantine_frame,
     parse_outcomes_frame,
@@ -46,6 +47,9 @@ STAGED_AIR = "stg_air_readings"
 RECORDS_QUARANTINE = "quarantine_crime_records"
 OUTCOMES_QUARANTINE = "quarantine_outcome_lines"
 
+# A substring length beyond that of any text.
+MAX_LABEL = 2**31 - 1
+
 
 class Loader:
     """Loads warehouse tables from a model's feeds into a :class:`Warehouse`."""
@@ -250,16 +254,71 @@ def preview_location_rows(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     return preview(StarModel.from_dir(spark, data_dir).d_location, n, order_by=["id"])
 
 
-def load_dim_outcome_type_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_outcome_members(lines: DataFrame) -> DataFrame:
     """Outcome dimension built the legacy way: raw text between the first two colons is
     deduplicated before trimming, so spacing variants become separate members."""
-    from starmart.functions import split_field, trim_spaces
-    from starmart.operators.keys import assign_dense_ids
+    raw = lines.where(F.length("line") > 0).select(split_field("line", ":", 1).alias("raw")).distinct()
+    return assign_dense_ids(raw, ["raw"]).select("id", trim_spaces("raw").alias("outcome"))
+
+
+def load_dim_outcome_type_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome dimension with legacy members."""
+    return legacy_outcome_members(read_raw(spark, data_dir, OUTCOME_LINES))
+
+
+#: The tables of a legacy warehouse, in load order.
+LEGACY_TABLES = tuple(t for t in S.LOAD_ORDER if t != S.F_CRIME_DETAIL)
+
+
+def load_legacy_tables(model: StarModel, warehouse: Warehouse) -> None:
+    """Store the tables as legacy reports expect them, replacing earlier contents.
+
+    Outcome members are raw labels.  A line's label is its text between the first two colons
+    without the first character; it counts for every member that equals it.  A record counts for
+    every place in its area."""
+    label = F.substring(split_field("line", ":", 1), 2, MAX_LABEL)
+    legacy = model.restricted(model.raw_records, model.raw_lines)
+    legacy.__dict__["outcomes"] = parse_outcomes_frame(model.raw_lines, keep_line=True).withColumn("outcome", label)
+    legacy.__dict__[S.D_CRIME_OUTCOME_TYPE] = legacy_outcome_members(model.raw_lines)
+    loader = Loader(legacy, warehouse)
+    for table in LEGACY_TABLES:
+        if table == S.F_CRIME:
+            loader.use_stored_dimensions(S.FACT_DEPENDENCIES[table])
+            fact = legacy.f_crime_area_match.groupBy(*FACT_KEYS).agg(F.sum("count").alias("count"))
+            warehouse.write(fact, table, schema=S.TABLE_SCHEMAS[table])
+        else:
+            loader.load(table)
+
+
+def load_legacy_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a legacy warehouse and return its crime counts by natural keys."""
+    wh = Warehouse.fresh(spark, "legacy")
+    load_legacy_tables(StarModel.from_dir(spark, data_dir), wh)
+    named = labelled_crime_fact(wh)
+    keys = [c for c in named.columns if c != "count"]
+    return named.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"))
+
+
+#: The order in which a preview shows each table's rows.
+PREVIEW_ORDER = {t: ["id"] for t in S.DIMENSIONS} | {
+    S.F_AIR_QUALITY: ["timeId", "typeId"],
+    S.F_CRIME: ["timeId", "locationId", "crimeTypeId", "sourceId", "outcomeId"],
+}
 
-    lines = read_raw(spark, data_dir, OUTCOME_LINES).where(F.length("line") > 0)
-    raw = lines.select(split_field("line", ":", 1).alias("raw")).distinct()
-    numbered = assign_dense_ids(raw, ["raw"])
-    return numbered.select("id", trim_spaces("raw").alias("outcome"))
+
+def preview_all_tables(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Load the warehouse and show the first rows of each table, one row for each value."""
+    loader = _fresh(spark, data_dir, "preview")
+    loader.load_all()
+    shown = []
+    for table, order in PREVIEW_ORDER.items():
+        first = preview(loader.warehouse.read(table), n, order_by=order)
+        cells = F.array(*[F.struct(F.lit(c).alias("columnName"), F.col(c).cast("string").alias("value"))
+                          for c in first.columns])
+        pos = (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("pos")
+        shown.append(first.select(F.lit(table).alias("tableName"), pos, cells.alias("cells")).select(
+            "tableName", "pos", F.inline("cells")))
+    return union_feeds(shown)
 
 
 # ---------------------------------------------------------------------- command line
@@ -273,11 +332,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("warehouse", help="warehouse root folder (shared storage)")
     parser.add_argument("--database", default="starmart")
     parser.add_argument("--recreate", action="store_true", help="drop and recreate all tables first")
+    parser.add_argument("--files", action="store_true", help="the input is a delivery of CSV and text files")
+    parser.add_argument("--small", action="store_true", help="with --files: load the small sample files")
     parser.add_argument("--keep-ids", action="store_true",
                         help="for a dimension: add new members only, keeping stored ids")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"starmart-load-{args.table}").getOrCreate()
-    loader = Loader(StarModel.from_dir(spark, args.input), Warehouse(spark, args.warehouse, args.database))
+    model = (StarModel.from_files(spark, args.input, small=args.small) if args.files
+             else StarModel.from_dir(spark, args.input))
+    loader = Loader(model, Warehouse(spark, args.warehouse, args.database))
     if args.table == "all":
         loader.load_all(recreate=args.recreate).show(truncate=False)
     else:
@@ -327,6 +390,22 @@ UNION ALL SELECT 'd_source', count(*) FROM d_source
 UNION ALL SELECT 'f_air_quality', count(*) FROM f_air_quality
 UNION ALL SELECT 'f_crime', count(*) FROM f_crime
 UNION ALL SELECT 'f_crime_detail', count(*) FROM f_crime_detail"""
+LOAD_LEGACY_WAREHOUSE_SQL = "WITH " + STAR_MODEL_SQL + """,
+members AS (
+  SELECT trim(raw, ' ') AS outcome FROM (
+    SELECT DISTINCT CASE WHEN strpos(line, ':') > 0 THEN split_part(line, ':', 2) END AS raw FROM outcomes)
+),
+labelled AS (
+  SELECT crimeId, year, month, substr(split_part(line, ':', 2), 2) AS label FROM outcomes WHERE strpos(line, ':') > 0
+)
+SELECT o.year, o.month, l.lsoaCode, l.lsoaName, l.locationType, r.crimeType, r.sourceId, m.outcome,
+       CAST(count(*) AS BIGINT) AS count
+FROM labelled o JOIN records r ON r.crimeId = o.crimeId
+JOIN d_time t ON t.year = o.year AND t.month = o.month
+JOIN d_location l ON l.lsoaCode = r.lsoaCode AND l.lsoaName = r.lsoaName
+JOIN members m ON m.outcome = o.label
+WHERE r.crimeType IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8"""
 LOAD_ONE_TABLE_SQL = "WITH " + STAR_MODEL_SQL + """
 SELECT 'f_crime' AS tableName, CAST(count(*) AS BIGINT) AS rows FROM f_crime"""
 

@@ -8,31 +8,35 @@ and reports that need it.  Facts are resolved Spark-first:
   crime id or a busy area never multiplies rows on the way to the counts.
 * The detail fact resolves line-side ids (month, outcome) and record-side ids (location,
   crime type) before the join, so the large join carries only the crime id and five longs.
-* Small dimensions are broadcast after a size check; the location dimension falls back to a
-  shuffle join when it is large.
+* Small dimensions are broadcast after a size check; for the location dimension Spark chooses
+  the join by its size in bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import flag_exceeds
-from starmart.operators.joins import join_using, lookup
+from starmart.operators.joins import join_using, lookup, star_join
 from starmart.operators.keys import assign_small_dense_ids, dense_ids_counted
 from starmart.operators.relational import (
     SchemaMismatch,
     conform_schema,
     distinct_keys,
     filter_not_null,
+    group_count,
     group_mean,
     union_feeds,
     unpivot_positional,
 )
 from starmart.plans import schemas as S
 from starmart.plans.staging import STAGED_FEEDS_SQL, parse_outcomes_frame, stage_air_frame, stage_records_frame
+from starmart.sources.catalog import Warehouse
+from starmart.sources.delivery import read_delivery
 from starmart.sources.feeds import (
     AIR_READINGS,
     CRIME_RECORDS,
@@ -100,6 +104,13 @@ class StarModel:
         model.air_source = (data_dir, AIR_READINGS)
         return model
 
+    @classmethod
+    def from_files(
+        cls, spark: SparkSession, folder: str, feed_ids: Sequence[int] | None = None, small: bool = False
+    ) -> StarModel:
+        """Read the CSV and text files of a delivery (see :mod:`starmart.sources.delivery`)."""
+        return cls(spark, *read_delivery(spark, folder, feed_ids, small))
+
     def restricted(self, records: DataFrame, lines: DataFrame) -> StarModel:
         """The same model over other record and outcome feeds (e.g. rows published by a date)."""
         model = StarModel(self.spark, records, lines, self.raw_air, self.raw_norms, self.raw_forces,
@@ -205,35 +216,42 @@ class StarModel:
             months = self.month_members
         return F.broadcast(months.where(F.col("year").isNotNull()))
 
+    @staticmethod
+    def usable_lines(lines: DataFrame) -> DataFrame:
+        """Outcome lines whose month and label can resolve."""
+        return lines.where(F.col("outcome").isNotNull() & F.col("year").isNotNull())
+
+    @staticmethod
+    def usable_records(records: DataFrame) -> DataFrame:
+        """Records whose location and type can resolve."""
+        needed = ["crimeId", "lsoaCode", "lsoaName", "crimeType"]
+        return records.dropna(subset=needed)
+
     def _line_counts(self, lines: DataFrame | None = None) -> DataFrame:
-        """Outcome lines that can resolve month and label, counted per crime id and outcome."""
-        lines = self.outcomes if lines is None else lines
-        usable = lines.where(F.col("outcome").isNotNull() & F.col("year").isNotNull())
-        counted = usable.groupBy("crimeId", "year", "month", "outcome").agg(F.count(F.lit(1)).alias("nl"))
+        """Usable outcome lines of known months, counted per crime id and outcome."""
+        usable = self.usable_lines(self.outcomes if lines is None else lines)
+        counted = group_count(usable, ["crimeId", "year", "month", "outcome"], "nl")
         # The month members are distinct, so this inner join keeps the counted rows of known
         # months; applied after the aggregation, the line scan need not wait for the months.
         return counted.join(self.time_filter, ["year", "month"], "inner")
 
     def _record_counts(self, records: DataFrame | None = None) -> DataFrame:
-        """Records that can resolve location and type, counted per crime id and attributes."""
-        records = self.records if records is None else records
-        usable = records.where(
-            F.col("crimeId").isNotNull()
-            & F.col("lsoaCode").isNotNull()
-            & F.col("lsoaName").isNotNull()
-            & F.col("crimeType").isNotNull()
-        )
-        keys = ["crimeId", "lsoaCode", "lsoaName", "locationType", "crimeType", "sourceId"]
-        return usable.groupBy(*keys).agg(F.count(F.lit(1)).alias("nr"))
+        """Usable records, counted per crime id and attributes."""
+        usable = self.usable_records(self.records if records is None else records)
+        return group_count(usable, ["crimeId", "lsoaCode", "lsoaName", "locationType", "crimeType", "sourceId"], "nr")
 
-    def weighted_pairs(self, lines: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
-        """Matched outcome-record pairs by natural key, each row weighted by ``count``.
+    def crime_pairs(self, lines: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
+        """Matched outcome-record pairs by crime id and natural key, each row weighted by ``count``.
 
         Both sides are pre-aggregated per crime id, so ``count`` = lines x records of one
         combination; summing ``count`` at any grain gives the number of detail rows.
         """
         pairs = self._line_counts(lines).join(self._record_counts(records), "crimeId", "inner")
-        return pairs.select(*NATURAL_KEYS, (F.col("nl") * F.col("nr")).alias("count"))
+        return pairs.select("crimeId", *NATURAL_KEYS, (F.col("nl") * F.col("nr")).alias("count"))
+
+    def weighted_pairs(self, lines: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
+        """:meth:`crime_pairs` without the crime ids."""
+        return self.crime_pairs(lines, records).drop("crimeId")
 
     def natural_fact(self, lines: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
         """The aggregate fact keyed by natural keys instead of dimension ids."""
@@ -252,7 +270,7 @@ class StarModel:
         dim = self.d_location
         return lookup(rows, dim, [("lsoaCode", "lsoaCode"), ("lsoaName", "lsoaName")],
                       null_safe=[("locationType", "locationType")] if exact else [],
-                      as_col="locationId", how=how, dim_rows=self.rows_of("d_location"))
+                      as_col="locationId", how=how)
 
     def _type_id(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         dim = self.d_crime_type
@@ -336,6 +354,17 @@ class StarModel:
         return out.select("timeId", "typeId", flag_exceeds("mean", "norm").alias("normExceeded"))
 
 
+def labelled_crime_fact(wh: Warehouse) -> DataFrame:
+    """The stored aggregate crime fact, its ids translated back through the stored dimensions."""
+    named = star_join(wh.read(S.F_CRIME), [
+        (wh.read(S.D_TIME), "timeId", ["year", "month"]),
+        (wh.read(S.D_LOCATION), "locationId", ["lsoaCode", "lsoaName", "locationType"]),
+        (wh.read(S.D_CRIME_TYPE), "crimeTypeId", ["crimeType"]),
+        (wh.read(S.D_CRIME_OUTCOME_TYPE), "outcomeId", ["outcome"]),
+    ])
+    return named.select(*NATURAL_KEYS, "count")
+
+
 # ---------------------------------------------------------------------- reference SQL
 # DuckDB SQL stating the dimensions, the detail fact and the air fact over the staged feeds.
 

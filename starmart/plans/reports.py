@@ -135,7 +135,7 @@ def _area_match_labelled(model: StarModel) -> DataFrame:
     locations = model.d_location.select(F.col("id").alias("locationId"), "lsoaCode")
     outcomes = model.d_crime_outcome_type.select(F.col("id").alias("outcomeId"), "outcome")
     return (fact.join(_types(model), "crimeTypeId")
-            .join(bounded_broadcast(locations, model.rows_of("d_location")), "locationId")
+            .join(locations, "locationId")
             .join(bounded_broadcast(outcomes, model.rows_of("d_crime_outcome_type")), "outcomeId"))
 
 

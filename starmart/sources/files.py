@@ -12,7 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.relational import quoted
+from starmart.operators.relational import SchemaMismatch, quoted, union_feeds
+
+
+# How CSV files hold any text unchanged: values with quotes, commas or line breaks are quoted,
+# quotes are doubled, and NULL is an empty field while empty text is a quoted one.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NULL_MARK = "\u0000"
 
 
 def scan_csv(
@@ -20,12 +26,19 @@ def scan_csv(
     path: str | Sequence[str],
     types: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A header CSV; with ``types`` ({column: spark type}) only those columns, converted safely."""
-    paths = [path] if isinstance(path, str) else list(path)
-    if types is None:
-        return spark.read.csv(paths, header=True, inferSchema=True)
-    raw = spark.read.csv(paths, header=True, inferSchema=False)
-    return raw.select(*[quoted(c).try_cast(t).alias(c) for c, t in types.items()])
+    """A header CSV; with ``types`` ({column: spark type}) only those columns, converted safely.
+
+    Each path is read by its own header, so files may order their columns differently.  A path
+    may be a folder of part files; they must share one header, or the scan fails."""
+    options = {**CSV_FORMAT, "multiLine": True, "nullValue": _NULL_MARK, "enforceSchema": False}
+    frames = []
+    for one in [path] if isinstance(path, str) else path:
+        raw = spark.read.csv(one, inferSchema=types is None, **options)
+        missing = [c for c in types or () if c not in raw.columns]
+        if missing:
+            raise SchemaMismatch(f"{one}: missing columns {missing}; has {raw.columns}")
+        frames.append(raw if types is None else raw.select(*[quoted(c).try_cast(t).alias(c) for c, t in types.items()]))
+    return union_feeds(frames)
 
 
 def scan_lines(spark: SparkSession, path: str | Sequence[str], column: str = "line") -> DataFrame:

@@ -34,12 +34,12 @@ def test_dense_ids_follow_key_order_nulls_first(spark):
 def test_dense_ids_do_not_depend_on_partitioning(spark, parts):
     base = spark.range(0, 500).select(F.format_string("k%05d", (F.col("id") * 7919) % 500).alias("k"))
     base = base.unionByName(spark.createDataFrame([(None,)], "k string"))
-    ranged, rows = dense_ids_counted(base.repartition(parts), ["k"], small_limit=0)
+    ranged, rows = dense_ids_counted(base.repartition(parts), ["k"])
     small = assign_small_dense_ids(base, ["k"])
     assert rows == 501
     assert sorted(map(tuple, ranged.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
     assert ranged.where("k IS NULL").first()["id"] == 0
-    shifted, _ = dense_ids_counted(base, ["k"], start=10, small_limit=0)
+    shifted, _ = dense_ids_counted(base, ["k"], start=10)
     assert shifted.agg(F.min("id"), F.max("id")).first() == (10, 510)
 
 
