@@ -35,6 +35,15 @@ FOUND = "|".join(f"(?P<{name}>{p})" for name, p in [
     ("email", EMAIL), ("token", TOKEN), ("address", ADDRESS), ("date", DATE), ("phone", PHONE), ("card", CARD)
 ])
 
+#: How cards show their numbers: in one piece or in an issuer's groups.
+PRINTED = re.compile(
+    r"(?=[3-6]|2[2-7])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|6\d{3}([ -])(?:\d{4}\3){3}\d{3})",
+    re.ASCII,
+)
+#: Groups that may be a card's when other numbers stand beside them.
+LIKELY = re.compile(r"\d{3,}(?:[ -]\d{3,})*", re.ASCII)
+GROUP, BESIDE = re.compile(r"[ -]?\d{1,20}", re.ASCII), re.compile(r"(?<=\d[ -])\d", re.ASCII)
+
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -117,6 +126,43 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
     return value[:start] + refill(value[start:], spelled(re.sub(r"\D", "", value[start:]), key, kind))
 
 
+def card_from(text: str, start: int) -> tuple[int, int]:
+    """How surely a valid card number begins at a group of digits, from 0 (none does) to 3, and
+    where it ends.  It ends with a group, so a date or security code after it stays apart."""
+    best, end, size, first = (0, start), start, 0, not BESIDE.match(text, start)
+    while group := GROUP.match(text, end):
+        end, digits = group.end(), len(group[0].lstrip(" -"))
+        size += digits
+        if size > 19 or digits < 3 and not first:
+            break
+        if size >= 13:
+            run = text[start:end]
+            sure = 3 if PRINTED.fullmatch(run) else 2 if LIKELY.fullmatch(run) else int(first and not GROUP.match(text, end))
+            if sure and check_digit((plain := re.sub(r"\D", "", run))[:-1]) == plain[-1]:
+                best = max(best, (sure, end))
+    return best
+
+
+def personal_data(text: str, personal: re.Pattern) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of all that looks like personal data, in order."""
+    at = 0
+    while match := personal.search(text, at):
+        kind, (start, at) = match.lastgroup, match.span()
+        if kind == "phone":
+            # A card number after a phone number is not a part of it.
+            cards = (g.start() for g in BESIDE.finditer(text, start, at))
+            card = next((g for g in cards if (found := card_from(text, g))[0] == 3 and found[1] > at), None)
+            if card and (match := personal.match(text, start, card - 1)):
+                kind, at = match.lastgroup, match.end()
+        if kind == "card":
+            sure, at = card_from(text, start)
+            if not sure or any(card_from(text, g.start())[0] > sure for g in BESIDE.finditer(text, start + 1, at)):
+                # What follows the first group may be a card number, a date or an address.
+                at = GROUP.match(text, start).end()
+                continue
+        yield kind, start, at
+
+
 def replacer(key: str) -> Callable[[Column], Column]:
     """A column function: text to a struct of the text with pseudonyms and their number."""
     secret = key.encode()[:64]
@@ -127,15 +173,14 @@ def replacer(key: str) -> Callable[[Column], Column]:
         for texts in batches:
             out, counts = [], []
             for text in texts:
-                n = 0
-
-                def new(match: re.Match) -> str:
-                    nonlocal n
-                    changed = pseudonym(match.lastgroup, match[0], secret)
-                    n += changed != match[0]
-                    return changed
-
-                out.append(personal.sub(new, text) if text and telling(text) else text)
+                n, done, parts = 0, 0, []
+                if text and telling(text):
+                    for kind, start, end in personal_data(text, personal):
+                        changed = pseudonym(kind, text[start:end], secret)
+                        n += changed != text[start:end]
+                        parts += text[done:start], changed
+                        done = end
+                out.append("".join([*parts, text[done:]]) if parts else text)
                 counts.append(n)
             yield pd.DataFrame({"text": pd.Series(out, dtype=object), "n_replaced": counts})
 

@@ -63,6 +63,24 @@ def test_pseudonyms_keep_formats(spark, odd_docs):
     assert pseudonyms.pseudonymize(odd_docs, "test").collect() == odd_docs.collect()
 
 
+@pytest.mark.parametrize("card", ["5500 0000 0000 0004", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005", "6304 0000 0000 0000 000"])
+def test_card_numbers_beside_other_numbers(spark, card):
+    # Well-known test numbers and a made-up long one, with made-up neighbours.
+    digits = card.replace(" ", "").replace("-", "")
+    card = card[:-1] + pseudonyms.check_digit(digits[:-1])
+    beside = ["{}", "{} 12/27", "{} 11/29", "{} 123", "{} 7", "7 {}", "12 {} 345", "2024 {}", "{} 10.20.30.40", "{} 24.12.2024",
+              "{} 2024-12-24", "+49 170 1234567 {}", "1 2 3 4 5 {} 6 7 8 9"]
+    docs = frame(spark, [(i, t.format(card), "en") for i, t in enumerate(beside)])
+    found = [r["text"] for r in pseudonyms.pseudonymize(docs, "test").orderBy("doc_id").collect()]
+    new = found[0]
+    assert new != card and pseudonyms.check_digit("".join(filter(str.isdigit, new))[:-1]) == new[-1]
+    for t, text in zip(beside, found):
+        assert new in text
+        personal = [x for x in ("10.20.30.40", "24.12.2024", "2024-12-24", "1234567") if x in t]
+        assert not any(x in text for x in personal)
+        assert personal or text == t.format(new)
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame([
         (1, "http://A.Example.com/en/1?x=1"), (2, "https://www.example.com/en/2"), (3, "http://b.net/fr/#x"),
