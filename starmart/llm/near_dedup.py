@@ -5,8 +5,9 @@ count in the text times its inverse document frequency, between 1 and 2, so that
 many documents share (licences, footers) tie texts less.  Improved consistent weighted sampling
 draws samples from each bag such that two bags agree in a sample with the probability of their
 weighted Jaccard similarity.  Texts that agree in all samples of a band become candidates,
-candidates that agree in half of all samples are gathered, and the exact weighted Jaccard
-similarity of the gathered texts decides.
+candidates that agree in half of all samples are gathered, and the exact Jaccard similarity of
+the gathered texts decides, weighted or plain.  The plain one keeps large families together:
+what all their texts share is common and weighs less than the changes in each.
 """
 
 from __future__ import annotations
@@ -145,22 +146,26 @@ def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def compared(idf: np.ndarray, similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A function that links the texts of a block by their exact weighted Jaccard similarity."""
+    """A function that links the texts of a block whose exact Jaccard similarity, weighted or of
+    the plain sets of shingles, reaches the threshold."""
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         found, counts, first = bags(list(rows["text"]))
         weights = idf[(found % np.uint64(CELLS)).astype(np.int64)].astype(np.float64)
         _, number = np.unique(found, return_inverse=True)
-        total = np.add.reduceat(weights * counts, first[:-1])
+        total, size = np.add.reduceat(weights * counts, first[:-1]), np.diff(first)
         root, times = np.arange(len(rows)), np.zeros(len(found), dtype=np.int64)
         for i in range(len(rows) - 1):
             if (root == root[i]).all():
                 continue
             own = slice(first[i], first[i + 1])
             times[number[own]] = counts[own]
-            shared = np.add.reduceat(weights * np.minimum(times[number], counts), first[:-1])
+            both = np.minimum(times[number], counts)
             times[number[own]] = 0
-            near = np.flatnonzero(shared >= similarity * (total + total[i] - shared) - 1e-9)
+            shared, same = np.add.reduceat(weights * both, first[:-1]), np.add.reduceat(both > 0, first[:-1], dtype=np.int64)
+            near = np.flatnonzero(
+                (shared >= similarity * (total + total[i] - shared) - 1e-9) | (same >= similarity * (size + size[i] - same) - 1e-9)
+            )
             low = root[near].min()
             root[np.isin(root, root[near])] = low
         ids = rows["bag"].to_numpy()
@@ -208,8 +213,8 @@ def near_groups(docs: DataFrame, row_id: Column, similarity: float = SIMILARITY)
 def mark_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group the documents whose texts are nearly the same.
 
-    Texts are linked if their weighted Jaccard similarity reaches the threshold, and linked
-    texts form a group, also by way of others.  Returns one row for each row of docs: doc_id,
+    Texts are linked if their weighted or plain Jaccard similarity reaches the threshold, and
+    linked texts form a group, also by way of others.  Returns one row for each row of docs: doc_id,
     group_id (the smallest doc_id of its group), group_size and kept, true for one row of each
     group.  Texts without words (NULL, empty, only punctuation) are never duplicates.  Other
     columns are ignored."""

@@ -79,6 +79,21 @@ def test_near_groups(spark):
             assert group[i] == i
 
 
+def test_near_groups_of_a_large_family(spark):
+    """Copies that are only near their original stay with it when a third of all texts are copies."""
+    draw, base = random.Random(5), words(0, 300)
+    texts = [base]
+    for k in range(99):
+        copy = list(base)
+        for at in range(draw.randrange(5, 45), 295, 50):
+            copy[at] = f"changed{k}at{at}"
+        texts.append(copy)
+    assert all(0.8 <= similarity(base, t) < 0.85 for t in texts[1:])
+    docs = frame(spark, [(i, " ".join(t), "en") for i, t in enumerate(texts + [words(k, 300) for k in range(1, 201)])])
+    group = {r["doc_id"]: r["group_id"] for r in near_dedup.mark_near_duplicates(stored(spark, docs)).collect()}
+    assert group == {i: 0 if i < 100 else i for i in range(300)}
+
+
 def test_near_groups_of_odd_rows(spark, odd_docs, no_docs):
     rows = near_dedup.mark_near_duplicates(odd_docs).collect()
     assert len(rows) == 10 and sum(r["kept"] for r in rows) == 7
