@@ -33,8 +33,6 @@ BEFORE = CLASSES
 DIMENSIONS = 24
 #: The last classes, each with weights of its own, and the window whose mean is one more input.
 RECENT, WINDOW = 3, 16
-#: One in so many tokens is a training target; all of them serve as context.
-TARGETS = 8
 NOISE, BATCH, RATE = 32, 2048, 0.1
 #: Texts of the common start, about.
 START_TEXTS = 1_000
@@ -85,9 +83,8 @@ class LogBilinear:
         return model
 
     def train(self, classes: np.ndarray, first: np.ndarray, shares: np.ndarray, seen: LogBilinear, random) -> int:
-        """One pass over some texts with AdaGrad; seen holds the squared gradients so far."""
-        at = np.arange(int(random.integers(TARGETS)), len(classes), TARGETS)
-        random.shuffle(at)
+        """One pass over all tokens of some texts with AdaGrad; seen holds the squared gradients so far."""
+        at = random.permutation(len(classes))
         for k in range(0, len(at), BATCH):
             some = at[k : k + BATCH]
             recent, start = contexts(classes, first, some)

@@ -6,6 +6,7 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from starmart.llm import language, language_model, pseudonyms, toxicity, urls
@@ -63,6 +64,14 @@ def test_pseudonyms_keep_formats(spark, odd_docs):
     assert pseudonyms.pseudonymize(odd_docs, "test").collect() == odd_docs.collect()
 
 
+def test_every_token_is_learned():
+    shares = np.full(language_model.CLASSES, 1 / language_model.CLASSES)
+    model = language_model.LogBilinear.fresh(shares)
+    seen = language_model.LogBilinear(np.zeros_like(model.flat))
+    classes = np.arange(200)
+    assert model.train(classes, np.array([0, 120, 200]), shares, seen, np.random.default_rng(1)) == 200
+
+
 @pytest.mark.parametrize("card", ["5500 0000 0000 0004", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005", "6304 0000 0000 0000 000"])
 def test_card_numbers_beside_other_numbers(spark, card):
     # Well-known test numbers and a made-up long one, with made-up neighbours.
