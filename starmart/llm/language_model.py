@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common import in_fold, passes, table
-from starmart.llm.shingles import runs_of
+from starmart.llm.shingles import TOKEN_BYTE, runs_of
 from starmart.session import checkpoint_root
 
 #: Classes of single tokens, and classes by ending; the last of these takes the rare endings.
@@ -42,8 +42,6 @@ LISTED_SHARE = 1e-6
 
 #: The end of a text counts as a token.
 END = np.uint64(0)
-TOKEN_BYTE = np.ones(256, dtype=bool)
-TOKEN_BYTE[[*range(0x09, 0x0E), 0x20]] = False
 
 
 def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -63,15 +63,22 @@ def runs_of(parts: list[bytes], word_byte: np.ndarray) -> tuple[np.ndarray, np.n
 WORD_BYTE = np.zeros(256, dtype=bool)
 WORD_BYTE[128:] = True
 WORD_BYTE[[*b"abcdefghijklmnopqrstuvwxyz0123456789"]] = True
+#: What stands between spaces, tabs and line ends, punctuation included.
+TOKEN_BYTE = np.ones(256, dtype=bool)
+TOKEN_BYTE[[*range(0x09, 0x0E), 0x20]] = False
 
 
 def shingles_of(texts: list[str | None], n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every shingle of all texts in order, and each text's first shingle as an
     index (one more entry than texts)."""
-    words, first = words_of(texts)
+    return joined_words(*words_of(texts), n)
+
+
+def joined_words(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """As shingles_of, for words that are hashed already."""
     counts = np.diff(first)
     if not len(words):
-        return words, np.zeros(len(texts) + 1, dtype=np.int64)
+        return words, np.zeros(len(first), dtype=np.int64)
     # Rolling sums of word * BASE**position, so any run of words has a hash, short ones too.
     sums = np.concatenate([[np.uint64(0)], np.cumsum(words * powers(BASE, len(words)))])
     made = np.where(counts >= n, counts - n + 1, np.minimum(counts, 1))
