@@ -8,6 +8,8 @@ stage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.common import table, tokenizer_path
@@ -18,7 +20,9 @@ from starmart.llm.packing import pack
 from starmart.llm.pseudonyms import pseudonymize
 from starmart.session import scratch_dir
 
-PSEUDONYM_KEY = "change this key"
+#: The environment variable that holds the secret key of the pseudonyms.  Without it, each run
+#: makes a key of its own.
+KEY_VARIABLE = "PSEUDONYM_KEY"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by pseudonyms."""
-    return pseudonymize(docs, PSEUDONYM_KEY)
+    return pseudonymize(docs, os.environ.get(KEY_VARIABLE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def check_model(model: StarModel):
     assert len(area) == 10 and sum(r["count"] for r in area) == 11
     assert model.f_crime_detail.count() == 5
     assert rows(reports.type_source(model)) == [
-        (1, "Drugs", "London"), (2, "Burglary", "London"), (2, "Burglary", "Metropolitan_area")]
+        (1, "Drugs", "Northshire"), (2, "Burglary", "Northshire"), (2, "Burglary", "Southshire")]
     assert rows(reports.type_outcome(model)) == [
         (1, "Burglary", "Fined"), (1, "Drugs", "Charged"), (3, "Burglary", "Charged")]
     assert rows(reports.area_type(model)) == [(1, "E1", "Drugs"), (2, "E1", "Burglary"), (2, "E2", "Burglary")]
@@ -93,7 +93,7 @@ def test_area_match_report_on_hand_fixture(spark):
     sources = model.d_source.select(F.col("id").alias("sourceId"), "source")
     got = fact.join(types, "crimeTypeId").join(sources, "sourceId").groupBy("crimeType", "source").agg(
         F.sum("count").alias("crimes")).select("crimes", "crimeType", "source")
-    assert rows(got) == [(2, "Burglary", "Metropolitan_area"), (3, "Drugs", "London"), (6, "Burglary", "London")]
+    assert rows(got) == [(2, "Burglary", "Southshire"), (3, "Drugs", "Northshire"), (6, "Burglary", "Northshire")]
 
 
 def test_hand_fixture_from_files_and_warehouse(spark):
