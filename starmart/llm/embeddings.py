@@ -9,6 +9,7 @@ target recall.  Vectors that meet are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,8 @@ def codebook(half: np.ndarray, size: int) -> np.ndarray:
     random = np.random.default_rng(7)
     book = half[random.choice(len(half), size, replace=False)]
     for _ in range(12):
-        nearest = distances(half, book).argmin(axis=1)
+        # In slices, as all distances at once outgrow the memory.
+        nearest = np.concatenate([distances(half[k : k + 4096], book).argmin(axis=1) for k in range(0, len(half), 4096)])
         counts = np.bincount(nearest, minlength=size)
         sums = np.zeros_like(book)
         np.add.at(sums, nearest, half)
@@ -119,15 +121,28 @@ def linker(cosine: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def unit_vectors(rows: DataFrame) -> DataFrame:
-    """The rows whose vector has a direction, with that as unit: neither NULL nor zero, without
-    NULL or non-finite parts, and as long as most vectors of the table."""
+    """The rows whose vector has a direction, with that as unit: neither NULL nor zero, and without
+    NULL or non-finite parts."""
     vector = F.col("vector")
     square = F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x)
     valid = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (square > 0)
     good = rows.where(F.coalesce(valid, F.lit(False)))
-    lengths = good.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = lengths["size"] if lengths else 0
-    return good.where(F.size("vector") == size).withColumn("unit", F.transform(vector, lambda x: x / F.sqrt(square)))
+    return good.withColumn("unit", F.transform(vector, lambda x: x / F.sqrt(square)))
+
+
+def links_among(distinct: DataFrame, n: int, cosine: float, recall: float) -> DataFrame:
+    """The links found in the blocks of all cells, for n distinct vectors of one length."""
+    size = int(np.ceil(np.sqrt(n / CELL_VECTORS)))
+    share = min(1.0, FIT_VECTORS * size / n)
+    drawn = F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000))
+    rows = distinct.where(drawn).select("unit").collect() or distinct.select("unit").take(1)
+    sample = np.stack([r["unit"] for r in rows])
+    size, half = min(size, len(sample)), (sample.shape[1] + 1) // 2
+    books = codebook(sample[:, :half], size), codebook(sample[:, half:], size)
+    visits = cells_to_visit(sample, books, cosine, recall)
+    visiting = distinct.select("node", "copies", "unit", visitor(books, visits)(F.col("unit")).alias("cells"))
+    met = in_blocks(visiting.withColumn("cell", F.explode("cells")), ["cell"], "node", BLOCK)
+    return met.groupBy("cell", "part_a", "part_b").applyInPandas(linker(cosine), "node long, other long, n long")
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
@@ -136,7 +151,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     Returns one row for each row of vectors (vec_id, embedding): vec_id, n_links (the other
     rows it is linked with), component_id (the smallest vec_id reachable by links, its own
     included) and kept (whether that is its own).  Vectors that are NULL, zero, or hold NULL or
-    non-finite parts link with nothing, nor do those of an unusual length.  Other columns are
+    non-finite parts link with nothing, and only vectors of equal length link.  Other columns are
     ignored."""
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(
@@ -149,23 +164,11 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
         .agg(F.min("row_id").alias("node"), F.count("*").alias("copies"), F.first("unit").alias("unit"))
         .checkpoint()
     )
-    n = distinct.count()
     found = distinct.select("node", F.lit(0).cast("long").alias("n"), F.col("node").alias("component")).limit(0)
-    if n > 1:
-        size = int(np.ceil(np.sqrt(n / CELL_VECTORS)))
-        share = min(1.0, FIT_VECTORS * size / n)
-        drawn = F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000))
-        sample = np.stack([r["unit"] for r in distinct.where(drawn).select("unit").collect()] or [np.ones(2)])
-        size, half = min(size, len(sample)), (sample.shape[1] + 1) // 2
-        books = codebook(sample[:, :half], size), codebook(sample[:, half:], size)
-        visits = cells_to_visit(sample, books, cosine, recall)
-        visiting = distinct.select("node", "copies", "unit", visitor(books, visits)(F.col("unit")).alias("cells"))
-        met = in_blocks(visiting.withColumn("cell", F.explode("cells")), ["cell"], "node", BLOCK)
-        links = (
-            met.groupBy("cell", "part_a", "part_b")
-            .applyInPandas(linker(cosine), "node long, other long, n long")
-            .checkpoint()
-        )
+    lengths = distinct.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
+    alike = [(distinct.where(F.size("vector") == r["size"]), r["count"]) for r in lengths]
+    if alike:
+        links = reduce(DataFrame.unionByName, [links_among(d, n, cosine, recall) for d, n in alike]).checkpoint()
         together = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
         found = links.groupBy("node").agg(F.sum("n").alias("n")).join(together, "node")
     named = (

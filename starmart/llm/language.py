@@ -9,7 +9,10 @@ cosine with its profile.
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -40,7 +43,8 @@ def profiles(texts: list[str | None], dimensions: int = DIMENSIONS) -> np.ndarra
     """The unit profile of each text, or zeros if it has no letter.
 
     Case does not matter, and whatever stands between two words counts as one space."""
-    clean = [" ".join(LETTERS((t or "").lower())) for t in texts]
+    runs = letter_runs()
+    clean = [" ".join(runs((t or "").lower())) for t in texts]
     clean = [f" {t} " if t else "" for t in clean]
     out = np.zeros((len(texts), dimensions), dtype=np.float32)
     codes = np.frombuffer("".join(clean).encode("utf-32-le", "replace"), dtype=np.uint32)
@@ -73,11 +77,12 @@ def profiles(texts: list[str | None], dimensions: int = DIMENSIONS) -> np.ndarra
     return np.divide(out, length, out=out, where=length > 0)
 
 
-def LETTERS(text: str) -> list[str]:
-    """The runs of letters in a text."""
-    import re
-
-    return re.findall(r"[^\W\d_]+", text)
+@cache
+def letter_runs() -> Callable[[str], list[str]]:
+    """A function that finds the runs of letters in a text."""
+    # The signs that \w has besides letters and decimal digits: powers, fractions, Roman numerals.
+    numbers = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+    return re.compile(rf"[^\W\d_{numbers}]+").findall
 
 
 def prototypes(labelled: DataFrame, fit_texts: int = FIT_TEXTS, dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
@@ -148,17 +153,17 @@ def identify(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def drop_unrecognized(docs: DataFrame) -> DataFrame:
+def drop_unrecognized(docs: DataFrame, sure_chars: int = SURE_CHARS) -> DataFrame:
     """The documents in one of the languages that docs has labels for, with all their columns.
 
-    Rejected are texts without letters, and texts of SURE_CHARS or more whose profile is as far
+    Rejected are texts without letters, and texts of sure_chars or more whose profile is as far
     from every language as random letters are.  Shorter texts have the benefit of the doubt.
     Without any labels, all texts with letters stay."""
     known = prototypes(docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang"))
     if not known:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predictor(known)(F.col("text"))
-    least = F.when(F.length("text") < SURE_CHARS, -1.0).otherwise(3 / DIMENSIONS**0.5)
+    least = F.when(F.length("text") < sure_chars, -1.0).otherwise(3 / DIMENSIONS**0.5)
     return docs.where((found["lang"] != UNKNOWN) & (found["score"] > least))
 
 

@@ -60,6 +60,20 @@ def contexts(classes: np.ndarray, first: np.ndarray, at: np.ndarray) -> tuple[np
     return recent, np.maximum(begin, at - WINDOW)
 
 
+def running(rows: np.ndarray) -> np.ndarray:
+    """The sums of the first 0, 1, 2, ... rows."""
+    out = np.zeros((len(rows) + 1, rows.shape[1]), dtype=np.float32)
+    np.cumsum(rows, axis=0, out=out[1:])
+    return out
+
+
+def add_by_class(totals: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the total of its class."""
+    order = np.argsort(classes, kind="stable")
+    found, start = np.unique(classes[order], return_index=True)
+    totals[found] += np.add.reduceat(rows[order], start, axis=0)
+
+
 class LogBilinear:
     """The weights as one flat array, with views of its parts."""
 
@@ -81,40 +95,52 @@ class LogBilinear:
         return model
 
     def train(self, classes: np.ndarray, first: np.ndarray, shares: np.ndarray, seen: LogBilinear, random) -> int:
-        """One pass over all tokens of some texts with AdaGrad; seen holds the squared gradients so far."""
-        at = random.permutation(len(classes))
-        for k in range(0, len(at), BATCH):
-            some = at[k : k + BATCH]
-            recent, start = contexts(classes, first, some)
-            n, rows = len(some), np.arange(len(some))
-            inputs = np.zeros((RECENT + 1, n, CLASSES + 1), dtype=np.float32)
-            for j in range(RECENT):
-                inputs[j, rows, recent[:, j]] = 1
-            back = some[:, None] - np.arange(1, WINDOW + 1)
-            inside = back >= start[:, None]
-            cells = (rows[:, None] * (CLASSES + 1) + classes[np.maximum(back, 0)])[inside]
-            window = np.bincount(cells, minlength=n * (CLASSES + 1)).reshape(n, -1)
-            inputs[RECENT] += window / np.maximum(inside.sum(axis=1), 1)[:, None]
-            vectors = [*(self.given[recent[:, j]] for j in range(RECENT)), inputs[RECENT] @ self.given]
-            hidden = sum(v * c for v, c in zip(vectors, self.context))
-            target, noise = classes[some], random.choice(CLASSES, NOISE, p=shares)
+        """One pass over all tokens of some texts with AdaGrad; seen holds the squared gradients so far.
+
+        A batch is a run of neighbouring tokens, so the vectors before it serve all of them: sums of
+        windows, and of what comes back to each place, are differences of running sums."""
+        begin, end = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
+        for k in random.permutation(np.arange(0, len(classes), BATCH)):
+            at = np.arange(k, min(k + BATCH, len(classes)))
+            low = max(0, k - WINDOW)
+            region = np.arange(low, at[-1] + 1)
+            vectors = self.given[classes[region]]
+            start = np.maximum(begin[at], at - WINDOW)
+            length = np.maximum(at - start, 1)[:, None].astype(np.float32)
+            window = running(vectors)
+            inputs = [np.where((at - j >= begin[at])[:, None], vectors[np.maximum(at - j - low, 0)], self.given[BEFORE])
+                      for j in range(1, RECENT + 1)]
+            inputs.append((window[at - low] - window[start - low]) / length)
+            hidden = sum(v * c for v, c in zip(inputs, self.context))
+            target, noise = classes[at], random.choice(CLASSES, NOISE, p=shares)
             # Log-odds that a class was real and not one of NOISE drawn ones.
             real = (hidden * self.predicted[target]).sum(axis=1) + self.bias[target] - np.log(NOISE * shares[target])
-            drawn = hidden @ self.predicted[noise].T + self.bias[noise] - np.log(NOISE * shares[noise])
-            error = np.zeros((n, CLASSES), dtype=np.float32)
-            np.add.at(error.T, noise, -1 / (1 + np.exp(-drawn.T)))
-            error[rows, target] += 1 / (1 + np.exp(real))
-            pull = error @ self.predicted
+            drawn = hidden @ self.predicted[noise].T + (self.bias[noise] - np.log(NOISE * shares[noise])).astype(np.float32)
+            missed = (1 / (1 + np.exp(real)))[:, None].astype(np.float32)
+            taken = -1 / (1 + np.exp(-drawn))
+            pull = missed * self.predicted[target] + taken @ self.predicted[noise]
             gradient = LogBilinear(np.zeros_like(self.flat))
-            gradient.predicted[:] = error.T @ hidden
-            gradient.bias[:] = error.sum(axis=0)
-            for j in range(RECENT + 1):
-                gradient.given[:] += inputs[j].T @ (pull * self.context[j])
-                gradient.context[j] = (pull * vectors[j]).sum(axis=0)
-            gradient.flat /= n
+            add_by_class(gradient.predicted, target, missed * hidden)
+            add_by_class(gradient.bias[:, None], target, missed)
+            np.add.at(gradient.predicted, noise, taken.T @ hidden)
+            np.add.at(gradient.bias, noise, taken.sum(axis=0))
+            # What each place gets back from the windows that it is in, and from the places just after it.
+            shared = np.zeros((len(region), DIMENSIONS), dtype=np.float32)
+            shared[at - low] = pull * self.context[RECENT] / length
+            shared = running(shared)
+            last = np.minimum(np.minimum(region + WINDOW + 1, end[region]), at[-1] + 1)
+            back = shared[last - low] - shared[region + 1 - low]
+            for j in range(1, RECENT + 1):
+                own, inside = pull * self.context[j - 1], at - j >= begin[at]
+                back[at[inside] - j - low] += own[inside]
+                gradient.given[BEFORE] += own[~inside].sum(axis=0)
+            add_by_class(gradient.given, classes[region], back)
+            for j, v in enumerate(inputs):
+                gradient.context[j] = (pull * v).sum(axis=0)
+            gradient.flat /= len(at)
             seen.flat += gradient.flat**2
             self.flat += RATE * gradient.flat / np.sqrt(seen.flat + 1e-8)
-        return len(at)
+        return len(classes)
 
     def scores(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The natural log-probability of the class of every token, given those before it."""

@@ -27,10 +27,11 @@ REMEMBERED_PARTS = 1_000_000
 
 
 #: Where a text may be cut before encoding: after a run of Latin letters or of other ASCII
-#: characters, unless an apostrophe or another script goes on from it, and at white space.
+#: characters, unless an apostrophe, a control character or another script goes on from it, and
+#: at white space.
 PARTS = (
     r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])"
-    r"|[!-&(-@\[-`{-~]++(?!'|[^\x00-\x7FÀ-ÖØ-öø-ÿ])"
+    r"|[!-&(-@\[-`{-~]++(?!['\x00-\x08\x0B\x0C\x0E-\x1F\x7F]|[^\x00-\x7FÀ-ÖØ-öø-ÿ])"
     r"|[^ \n\t\r]+"
 )
 LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
@@ -89,7 +90,8 @@ def pack(
     tokens (its ids as little-endian unsigned 32-bit integers), doc_tokens, sequence_id and
     offset (the piece's place in the sequence, always 0).  sequence_tokens must be a power of
     two.  A NULL or empty text gives one sequence that holds only end_id; repeated rows are
-    packed again; other columns of docs are ignored.
+    packed again; other columns of docs are ignored.  The names of special tokens, such as
+    <|endoftext|>, are ordinary text: a document can't end itself.
     """
     digits = sequence_tokens.bit_length() - 1
     if sequence_tokens != 1 << digits:

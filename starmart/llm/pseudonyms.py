@@ -1,8 +1,8 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, phone numbers, network addresses, dates, e-mail addresses and access tokens are
-found by pattern and, where the format allows it, validated: the check digit of a card number,
-the range of an address' parts, the calendar for a date.  What varies in a value is then
+Card, account, social security and phone numbers, network addresses, dates, e-mail addresses and
+access tokens are found by pattern and, where the format allows it, validated: the check digits of
+a card or account number, the range of an address' parts, the calendar for a date.  What varies in a value is then
 permuted by a keyed Feistel network within its own format: a card number becomes another one
 with a right check digit, a date another date.  Equal values get equal pseudonyms in every
 document, different values different ones, and only the holder of the key can undo it.
@@ -13,8 +13,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import secrets
 from collections.abc import Callable, Iterator
-from datetime import date
+from datetime import date, datetime
+from ipaddress import IPv6Address
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,14 +27,18 @@ from starmart.llm.common import table
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+EMAIL = r"(?<![\w.+\u0080-\U0010FFFF-])[A-Za-z0-9\u0080-\U0010FFFF][\w.+\u0080-\U0010FFFF-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DATE = r"(?<![\d-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d-])"
-PHONE = r"(?<![\d+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\.?\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
+DATE = r"(?<![\d-])(?:\d{4}-\d\d-\d\d|\d\d(?:\.\d\d\.|/\d\d/|-\d\d-)\d{4})(?![\d-])"
+PHONE = r"(?<![\d+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\.?\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])|(?<![\d+])(?<!\d[ -])(?:0\d{1,4} \d{3,4} \d{3,4}|\d{3} \d{3} \d{4})(?![ -]?\d)"
+SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
+ACCOUNT = r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"
+LONG_ADDRESS = r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{0,4}(?![0-9A-Za-z:])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 FOUND = "|".join(f"(?P<{name}>{p})" for name, p in [
-    ("email", EMAIL), ("token", TOKEN), ("address", ADDRESS), ("date", DATE), ("phone", PHONE), ("card", CARD)
+    ("email", EMAIL), ("token", TOKEN), ("account", ACCOUNT), ("long_address", LONG_ADDRESS), ("address", ADDRESS),
+    ("date", DATE), ("social", SOCIAL), ("phone", PHONE), ("card", CARD)
 ])
 
 #: How cards show their numbers: in one piece or in an issuer's groups.
@@ -83,6 +89,11 @@ def check_digit(digits: str) -> str:
     return str(-(doubled + sum(map(int, digits[-2::-2]))) % 10)
 
 
+def account_check(country: str, rest: str) -> str:
+    """The two check digits of an international account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{rest}{country}00')) % 97:02d}"
+
+
 def refill(layout: str, digits: str) -> str:
     """The layout with its digits replaced in order."""
     new = iter(digits)
@@ -97,6 +108,21 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         return f"{spelled(name, key, kind)}@{host}"
     if kind == "token":
         return spelled(value, key, kind, (DIGITS + "abcdef",) if value == value.lower() else (DIGITS + "ABCDEF",))
+    if kind == "account":
+        # A word in capitals may follow the number.
+        for end in [len(value), *(m.start() for m in reversed(list(re.finditer(" ", value))))]:
+            plain = value[:end].replace(" ", "")
+            if len(plain) >= 15 and account_check(plain[:2], plain[4:]) == plain[2:4]:
+                rest = spelled(plain[4:], key, f"{kind}|{plain[:2]}")
+                new = iter(plain[:2] + account_check(plain[:2], rest) + rest)
+                return "".join(c if c == " " else next(new) for c in value[:end]) + value[end:]
+        return value
+    if kind == "long_address":
+        try:
+            number = int(IPv6Address(value))
+        except ValueError:
+            return value
+        return str(IPv6Address(permute(number, 1 << 128, key, kind)))
     if kind == "address":
         parts = [int(p) for p in value.split(".")]
         if max(parts) > 255:
@@ -105,15 +131,19 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         return ".".join(map(str, number.to_bytes(4, "big")))
     if kind == "date":
         digits = re.sub(r"\D", "", value)
-        year_first = value[4] == "-"
+        # A date whose second number can't be a month has the month first.
+        layout = "%Y%m%d" if value[4] == "-" else "%m%d%Y" if digits[2:4] > "12" else "%d%m%Y"
         try:
-            day = date(*map(int, (digits[:4], digits[4:6], digits[6:]) if year_first else (digits[4:], digits[2:4], digits[:2])))
+            day = datetime.strptime(digits, layout).toordinal()
         except ValueError:
             return value
-        if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
+        if not FIRST_DAY <= day <= LAST_DAY:
             return value
-        new = date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, kind))
-        return refill(value, new.strftime("%Y%m%d") if year_first else new.strftime("%d%m%Y"))
+        while True:
+            day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, kind)
+            new = date.fromordinal(day)
+            if layout != "%m%d%Y" or new.day > 12:
+                return refill(value, new.strftime(layout))
     digits = re.sub(r"\D", "", value)
     if kind == "card":
         if check_digit(digits[:-1]) != digits[-1]:
@@ -163,9 +193,12 @@ def personal_data(text: str, personal: re.Pattern) -> Iterator[tuple[str, int, i
         yield kind, start, at
 
 
-def replacer(key: str) -> Callable[[Column], Column]:
-    """A column function: text to a struct of the text with pseudonyms and their number."""
-    secret = key.encode()[:64]
+def replacer(key: str | None = None) -> Callable[[Column], Column]:
+    """A column function: text to a struct of the text with pseudonyms and their number.
+
+    Without a key, a new random one is made and thrown away, so nobody can undo the pseudonyms,
+    and another call gives others."""
+    secret = hashlib.blake2b((key or secrets.token_hex()).encode()).digest()
 
     @F.pandas_udf("text string, n_replaced int")
     def replaced(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -187,15 +220,16 @@ def replacer(key: str) -> Callable[[Column], Column]:
     return replaced
 
 
-def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
     """The documents with personal data in their texts replaced by pseudonyms.
 
     All rows and columns stay; only text changes.  A NULL or empty text stays as it is, and
-    invalid values (a card number with a wrong check digit) are left alone."""
+    invalid values (a card number with a wrong check digit) are left alone.  Pass a secret key to get equal
+    pseudonyms in several runs."""
     return docs.withColumn("text", replacer(key)(F.col("text"))["text"])
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """doc_id, text with pseudonyms and their number, for every document."""
     return (
         table(spark, data_dir, "documents")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import passes, table
 from starmart.llm.shingles import TOKEN_BYTE, joined_words, mixed, runs_of
+from starmart.operators.joins import bounded_broadcast
 
 BUCKETS = 1 << 16
 #: Words for each bucket by which the trusted texts are taken to resemble all texts beforehand.
@@ -112,6 +113,8 @@ def judge(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO)
     A NULL text counts as empty and fails.  Labels that are NULL, name no document or are
     repeated change nothing; without any trusted text the plain counts alone decide."""
     good = labels.where(F.col("quality") == 1).select("doc_id")
+    # The texts only move through a shuffle if there are more labels than a task can hold.
+    good = bounded_broadcast(good, good.count())
     ratios = log_ratios(
         count_buckets(docs.select("doc_id", "text").join(good, "doc_id", "left_semi")), count_buckets(docs)
     )

@@ -26,12 +26,14 @@ from starmart.session import checkpoint_root
 COMPONENTS = 4
 STEPS = 256
 #: Directions that are refined besides the wanted ones; more of them need fewer rounds.
-SPARE = 12
+SPARE = 28
 #: Products with the covariance in one round.
 DEGREE = 8
 #: The largest residual of a certified component, as a share of the largest variance.
 RESIDUAL = 1e-12
 ROUNDS = 50
+#: Bytes of vectors that one task goes through in a pass, about.
+PART_BYTES = 16 << 20
 
 COLUMNS = (
     "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
@@ -99,8 +101,9 @@ def deviations(x: np.ndarray, n: int, sums: list[int]) -> list[int | None]:
 
 def whiten_equal_lengths(rows: DataFrame, size: int, components: int) -> DataFrame:
     """whiten() for rows (vec_id, x) whose vectors all have this size."""
-    fit = rows.select("x").distinct().checkpoint().persist()
+    fit = rows.select("x").distinct().checkpoint()
     n = fit.count()
+    fit = fit.coalesce(1 + n * size * 8 // PART_BYTES).persist()
     entry = F.col("col")
     places = fit.select(F.posexplode("x")).groupBy("pos")
     stats = places.agg(F.sum(entry.cast("decimal(19,0)")).alias("sum"), F.var_pop(entry).alias("variance"))

@@ -132,6 +132,8 @@ def test_linked_embeddings_equal_brute_force(spark, monkeypatch):
     near = unit @ unit.T >= 0.9
     table = [(i, [float(x) for x in r], 3, 9) for i, r in enumerate(rows)]
     odd = [None, [0.0] * 32, [float("nan")] * 32, [1.0] * 5, [None] * 32, []]
+    # Vectors of another length link among themselves.
+    table += [(2000 + i, v, None, 9) for i, v in enumerate([[1.0, 2.0], [2.0, 4.0], [2.0, -1.0]])]
     table += [(1000 + i, v, None, 9) for i, v in enumerate(odd)] + [(None, None, 1, 9)]
     schema = "vec_id long, embedding array<double>, label int, n long"
     found = {r["vec_id"]: r for r in embeddings.link_vectors(spark.createDataFrame(table, schema)).collect()}
@@ -140,4 +142,5 @@ def test_linked_embeddings_equal_brute_force(spark, monkeypatch):
     assert links >= 0.98 * (near.sum() - len(rows))
     assert all(found[i]["n_links"] <= near[i].sum() - 1 for i in range(len(rows)))
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(len(odd)))
+    assert [found[i]["component_id"] for i in (2000, 2001, 2002)] == [2000, 2000, 2002]
     assert embeddings.link_vectors(spark.createDataFrame([], schema)).count() == 0

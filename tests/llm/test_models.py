@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -64,6 +65,53 @@ def test_pseudonyms_keep_formats(spark, odd_docs):
     assert pseudonyms.pseudonymize(odd_docs, "test").collect() == odd_docs.collect()
 
 
+def test_more_formats_of_personal_data(spark):
+    # Made-up values, all written with spaces or separators as people do.
+    account = f"GB{pseudonyms.account_check('GB', 'NWBK60161331926819')} NWBK 6016 1331 9268 19"
+    values = ["12/31/1980", "31-12-1980", "josé@x.example", "020 7946 0958", "555 010 0199", account, "078-05-1120",
+              "2001:db8::ff00:42:8329"]
+    harmless = ["12:30:45", "GB00 NWBK 6016 1331 9268 19", "31/31/1980", "1 000 000 people", "std::vector", "12/2020"]
+    texts = [f"see {v}, or ask" for v in values] + [f"{account} LONDON"] + [f"see {h} there" for h in harmless]
+    docs = frame(spark, [(i, t, "en") for i, t in enumerate(texts)])
+    found = [r["text"] for r in pseudonyms.pseudonymize(docs, "k" * 70 + "a").orderBy("doc_id").collect()]
+    for v, text in zip(values, found):
+        assert v not in text and text.startswith("see ") and text.endswith(", or ask")
+    new = found[5][4:-8]
+    assert pseudonyms.account_check("GB", new.replace(" ", "")[4:]) == new[2:4] and found[8] == f"{new} LONDON"
+    assert int(found[0][7:9]) > 12
+    assert found[9:] == texts[9:]
+    other = [r["text"] for r in pseudonyms.pseudonymize(docs, "k" * 70 + "b").orderBy("doc_id").collect()]
+    fresh = [r["text"] for r in pseudonyms.pseudonymize(docs).orderBy("doc_id").collect()]
+    assert all(len({a, b, c}) == 3 for a, b, c in zip(found[:9], other, fresh))
+
+
+def test_languages_of_held_out_texts(spark):
+    """Made-up languages: words from different letters."""
+    alphabets = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "жзийклмн"}
+    draw = random.Random(1)
+    rows = [(i, " ".join("".join(draw.choices(alphabets[lang], k=5)) for _ in range(30)), lang)
+            for i in range(300) for lang in [list(alphabets)[i % 3]]]
+    docs = frame(spark, rows + [(900, "x² ½ Ⅷ ٣", "aa"), (901, "²", None)])
+    found = {r["doc_id"]: r for r in language.identify(docs).collect()}
+    held_out = [(i, lang) for i, _, lang in rows if found[i]["held_out"]]
+    assert len(held_out) > 50 and all(found[i]["lang_pred"] == lang for i, lang in held_out)
+    assert found[900]["lang_pred"] != "und" and found[901]["lang_pred"] == "und"
+
+
+def test_model_scores_are_probabilities_and_beat_counts(spark):
+    shares = np.full(language_model.CLASSES, 1 / language_model.CLASSES)
+    model = language_model.LogBilinear.fresh(shares)
+    texts = [np.append([3, 1, 4, 1, 5], last) for last in range(language_model.CLASSES)]
+    scores = model.scores(np.concatenate(texts), np.arange(len(texts) + 1) * 6)
+    assert np.exp(scores[5::6]).sum() == pytest.approx(1, abs=1e-4)
+    # Made-up texts in which each word decides the next.
+    few, draw = words(1, 30), random.Random(1)
+    starts = [draw.randrange(30) for _ in range(600)]
+    docs = frame(spark, [(i, " ".join(few[(s + 7 * k) % 30] for k in range(60)), "en") for i, s in enumerate(starts)])
+    rows = [r for r in language_model.score(docs).collect() if r["held_out"]]
+    assert len(rows) > 80 and all(r["score"] > r["base_score"] + 20 for r in rows)
+
+
 def test_every_token_is_learned():
     shares = np.full(language_model.CLASSES, 1 / language_model.CLASSES)
     model = language_model.LogBilinear.fresh(shares)

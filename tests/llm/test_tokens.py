@@ -19,7 +19,8 @@ from starmart.session import scratch_dir
 WORDS = tokenizer_path("word_bpe_49k.json")
 RANKS = tokenizer_path("byte_bpe_multi_50k.tiktoken")
 TRICKY = ["don't you'LL 'tis rock'n'roll!'s", "ÀÉß straße ÇA é ΣΑΣ İstanbul", "a1b2 ١٢٣ ½ x²", "名字 тест العربية",
-          "end<|endoftext|>", "a b\x1cc d", "..''..--''s", "😀👍🏽", "ª º µ × ÷", "   ", "x" * 5000]
+          "end<|endoftext|>", "a b\x1cc d", "..''..--''s", "😀👍🏽", "ª º µ × ÷", "   ", "x" * 5000,
+          ".\x7f a.\x01b !\x0b? --\x1f", "".join(map(chr, range(256)))]
 
 
 def by_document(rows):
