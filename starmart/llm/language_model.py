@@ -51,15 +51,6 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.insert(found, first[1:], END), first + np.arange(len(first)), np.insert(ending, first[1:], 0)
 
 
-def contexts(classes: np.ndarray, first: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the tokens at the given places: the classes of the RECENT tokens before them, and the
-    start of their window."""
-    begin = first[np.searchsorted(first, at, side="right") - 1]
-    back = at[:, None] - np.arange(1, RECENT + 1)
-    recent = np.where(back >= begin[:, None], classes[np.maximum(back, 0)], BEFORE)
-    return recent, np.maximum(begin, at - WINDOW)
-
-
 def running(rows: np.ndarray) -> np.ndarray:
     """The sums of the first 0, 1, 2, ... rows."""
     out = np.zeros((len(rows) + 1, rows.shape[1]), dtype=np.float32)
@@ -94,6 +85,21 @@ class LogBilinear:
         model.context[:] = 1 / (RECENT + 1)
         return model
 
+    def inputs(self, classes: np.ndarray, begin: np.ndarray, at: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """For neighbouring tokens: the vectors of each of the RECENT tokens before them and the mean
+        of their windows, and the windows' lengths.  begin holds the start of each token's text."""
+        low, first = max(0, at[0] - WINDOW), begin[at]
+        vectors = self.given[classes[low : at[-1] + 1]]
+        recent = []
+        for j in range(1, RECENT + 1):
+            before = vectors[np.maximum(at - j - low, 0)]
+            before[at - j < first] = self.given[BEFORE]
+            recent.append(before)
+        start = np.maximum(first, at - WINDOW)
+        length = np.maximum(at - start, 1)[:, None].astype(np.float32)
+        window = running(vectors)
+        return [*recent, (window[at - low] - window[start - low]) / length], length
+
     def train(self, classes: np.ndarray, first: np.ndarray, shares: np.ndarray, seen: LogBilinear, random) -> int:
         """One pass over all tokens of some texts with AdaGrad; seen holds the squared gradients so far.
 
@@ -102,15 +108,7 @@ class LogBilinear:
         begin, end = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
         for k in random.permutation(np.arange(0, len(classes), BATCH)):
             at = np.arange(k, min(k + BATCH, len(classes)))
-            low = max(0, k - WINDOW)
-            region = np.arange(low, at[-1] + 1)
-            vectors = self.given[classes[region]]
-            start = np.maximum(begin[at], at - WINDOW)
-            length = np.maximum(at - start, 1)[:, None].astype(np.float32)
-            window = running(vectors)
-            inputs = [np.where((at - j >= begin[at])[:, None], vectors[np.maximum(at - j - low, 0)], self.given[BEFORE])
-                      for j in range(1, RECENT + 1)]
-            inputs.append((window[at - low] - window[start - low]) / length)
+            inputs, length = self.inputs(classes, begin, at)
             hidden = sum(v * c for v, c in zip(inputs, self.context))
             target, noise = classes[at], random.choice(CLASSES, NOISE, p=shares)
             # Log-odds that a class was real and not one of NOISE drawn ones.
@@ -120,6 +118,8 @@ class LogBilinear:
             taken = -1 / (1 + np.exp(-drawn))
             pull = missed * self.predicted[target] + taken @ self.predicted[noise]
             gradient = LogBilinear(np.zeros_like(self.flat))
+            low = max(0, k - WINDOW)
+            region = np.arange(low, at[-1] + 1)
             add_by_class(gradient.predicted, target, missed * hidden)
             add_by_class(gradient.bias[:, None], target, missed)
             np.add.at(gradient.predicted, noise, taken.T @ hidden)
@@ -144,18 +144,12 @@ class LogBilinear:
 
     def scores(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The natural log-probability of the class of every token, given those before it."""
-        out = np.empty(len(classes), dtype=np.float32)
-        weighted = self.given * self.context[:, None]
-        sums = np.zeros((len(classes) + 1, DIMENSIONS))
-        np.cumsum(weighted[RECENT][classes], axis=0, out=sums[1:])
+        out, begin = np.empty(len(classes), dtype=np.float32), np.repeat(first[:-1], np.diff(first))
         across = np.ascontiguousarray(self.predicted.T)
         # The logits of one step stay in a core's cache.
         for k in range(0, len(classes), 512):
             at = np.arange(k, min(k + 512, len(classes)))
-            recent, start = contexts(classes, first, at)
-            hidden = ((sums[at] - sums[start]) / np.maximum(at - start, 1)[:, None]).astype(np.float32)
-            for j in range(RECENT):
-                hidden += weighted[j][recent[:, j]]
+            hidden = sum(v * c for v, c in zip(self.inputs(classes, begin, at)[0], self.context))
             logits = hidden @ across
             logits += self.bias
             logits -= logits.max(axis=1, keepdims=True)
