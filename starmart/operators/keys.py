@@ -2,10 +2,10 @@
 
 Ids are zero-based, gap-free and follow the sort order of the natural key (NULLs first,
 text by code point), so loading the same data twice gives the same ids whatever the
-partitioning.  Members are computed once and checkpointed.  Then they are range-partitioned,
-sorted and checkpointed again (range bounds are sampled, so recomputation could otherwise move
-rows between partitions), each partition numbers its rows, and a per-partition offset - one
-number per partition, collected to the driver - turns local positions into global ids.
+partitioning.  Members are range-partitioned, sorted and checkpointed (range bounds are sampled,
+so recomputation could otherwise move rows between partitions), each partition numbers its rows,
+and a per-partition offset - one number per partition, collected to the driver - turns local
+positions into global ids.
 """
 
 from __future__ import annotations
@@ -45,7 +45,6 @@ def dense_ids_counted(
 ) -> tuple[DataFrame, int]:
     """:func:`assign_dense_ids` plus the number of members."""
     checkpoint_root(members.sparkSession)
-    members = members.checkpoint()
     order = _ordering(order_cols)
     ranged = members.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn("_row", F.monotonically_increasing_id())

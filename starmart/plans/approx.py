@@ -8,15 +8,24 @@ one row per key (area, or category and lag) before any shuffle, whatever the ske
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.air import closest_rank_values
 from starmart.plans.audits import lag_histogram
+from starmart.plans.model import StarModel
 from starmart.plans.staging import STAGED_FEEDS_SQL
 from starmart.session import checkpoint_root
+from starmart.sources.catalog import Warehouse
 from starmart.sources.feeds import CRIME_RECORDS, read_feed
 
+CRIME_SUMMARIES = "crime_summaries"
+#: Sketches of 2**15 registers err by half a percent; small ones are stored as short lists.
+SKETCH_BITS = 15
+SPANS = (("2012-01", "2019-12"), ("2014-11", "2015-02"), ("2016-04", "2017-03"))
+
 
 def approx_distinct_crimes_by_area(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per census area: records (exact) and an estimate of its distinct crime ids."""
@@ -58,6 +67,37 @@ def approx_median_outcome_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("medianLag").cast("int").alias("medianLag"))
 
 
+def summarize_crimes(model: StarModel, warehouse: Warehouse) -> DataFrame:
+    """Store one row for each area and month of the detail fact: its pairs, and a sketch of its crime
+    ids that can be merged with others."""
+    summaries = model.crime_pairs().groupBy("year", "month", "lsoaCode").agg(
+        F.sum("count").cast("long").alias("pairs"), F.hll_sketch_agg("crimeId", SKETCH_BITS).alias("sketch"))
+    return warehouse.write(summaries, CRIME_SUMMARIES)
+
+
+def distinct_crimes(summaries: DataFrame, spans: Sequence[tuple[str, str]]) -> DataFrame:
+    """The pairs and the estimated distinct crimes of each span of months (``yyyy-MM``, both ends
+    included), by area and, with a NULL ``lsoaCode``, overall; from :func:`summarize_crimes` alone."""
+    month = F.format_string("%04d-%02d", "year", "month")
+    wanted = F.explode(F.array(*[F.struct(F.lit(a).alias("fromMonth"), F.lit(b).alias("toMonth")) for a, b in spans]))
+    inside = summaries.withColumn("span", wanted).where(month.between(F.col("span.fromMonth"), F.col("span.toMonth")))
+    merged = [F.sum("pairs").alias("pairs"), F.hll_union_agg("sketch").alias("sketch")]
+    by_area = inside.groupBy("span", "lsoaCode").agg(*merged)
+    overall = by_area.groupBy("span").agg(*merged).withColumn("lsoaCode", F.lit(None).cast("string"))
+    return by_area.unionByName(overall).select(
+        "span.fromMonth", "span.toMonth", "lsoaCode", "pairs", F.hll_sketch_estimate("sketch").alias("crimes"))
+
+
+def distinct_crimes_any_period(
+    spark: SparkSession, data_dir: str, spans: Sequence[tuple[str, str]] = SPANS
+) -> DataFrame:
+    """How many different crimes lie behind the fact in some spans of months.
+
+    Monthly numbers can't be added up, as a crime can have outcomes in several months."""
+    model = StarModel.from_dir(spark, data_dir)
+    return distinct_crimes(summarize_crimes(model, Warehouse.fresh(spark, "summaries")), spans)
+
+
 # ---------------------------------------------------------------------- reference SQL
 APPROX_TOP_AREAS_SQL = """
 WITH c AS (SELECT lsoa_code AS lsoaCode, count(*) AS records FROM crime_records GROUP BY lsoa_code),

@@ -138,6 +138,33 @@ def crime_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         "newCrimes", "totalCrimes", (F.col("totalCrimes") / F.col("all")).alias("completeness"))
 
 
+def waiting_times(cases: DataFrame, end: str) -> DataFrame:
+    """How long cases stay open: the Kaplan-Meier estimate for each category.
+
+    ``cases`` are :func:`crime_lifecycles`, observed up to the month ``end`` (``yyyy-MM``).  A case
+    without an outcome by then is known to be open for as long as it was observed, and counts as
+    such.  Returns one row for each category and number of months after which a case ended."""
+    last = int(end[:4]) * 12 + int(end[5:])
+    opened, first = month_index("recordYear", "recordMonth"), month_index("firstYear", "firstMonth")
+    ended = F.coalesce(first <= last, F.lit(False))
+    months = F.when(ended, F.greatest(first - opened, F.lit(0))).otherwise(last - opened)
+    counted = cases.where(opened <= last).groupBy("crimeType", months.cast("int").alias("months")).agg(
+        F.count(F.lit(1)).alias("cases"), F.count_if(ended).alias("ended"))
+    # From here on there is one row for each category and month of the calendar, at most.
+    series = Window.partitionBy("crimeType")
+    later = series.orderBy("months").rowsBetween(0, Window.unboundedFollowing)
+    earlier = series.orderBy("months").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = counted.withColumn("atRisk", F.sum("cases").over(later)).where("ended > 0")
+    still_open = F.product(1 - F.col("ended") / F.col("atRisk")).over(earlier)
+    return at_risk.select("crimeType", "months", "atRisk", "ended", still_open.alias("stillOpen"))
+
+
+def time_to_first_outcome(spark: SparkSession, data_dir: str, end: str = "2019-12") -> DataFrame:
+    """How long crimes of each category wait for a first outcome, those still open included."""
+    records = read_feed(spark, data_dir, CRIME_RECORDS)
+    return waiting_times(crime_lifecycles(records, read_feed(spark, data_dir, OUTCOME_LINES)), end)
+
+
 # ---------------------------------------------------------------------- reference SQL
 _STEPS = """,
 steps AS (SELECT DISTINCT crimeId, year * 12 + month AS idx, outcome FROM outcomes
@@ -194,3 +221,21 @@ SELECT year, month, py AS publishedYear, pm AS publishedMonth, CAST(n AS BIGINT)
        CAST(sum(n) OVER (PARTITION BY year, month ORDER BY py, pm) AS BIGINT) AS totalCrimes,
        sum(n) OVER (PARTITION BY year, month ORDER BY py, pm) / sum(n) OVER (PARTITION BY year, month) AS completeness
 FROM g"""
+
+
+TIME_TO_FIRST_OUTCOME_SQL = LOAD_FACT_CRIME_LIFECYCLE_SQL.replace("SELECT cur.*, CAST(", """, life AS (
+SELECT cur.*, CAST(""", 1) + """),
+cases AS (
+  SELECT crimeType, coalesce(firstYear * 12 + firstMonth <= 2019 * 12 + 12, false) AS done,
+         CASE WHEN firstYear * 12 + firstMonth <= 2019 * 12 + 12 THEN greatest(monthsToFirst, 0)
+              ELSE 2019 * 12 + 12 - (recordYear * 12 + recordMonth) END AS months
+  FROM life WHERE recordYear * 12 + recordMonth <= 2019 * 12 + 12
+),
+ends AS (
+  SELECT crimeType, months, count(*) FILTER (done) AS ended,
+         sum(count(*)) OVER (PARTITION BY crimeType ORDER BY months DESC) AS atRisk
+  FROM cases GROUP BY crimeType, months
+)
+SELECT crimeType, CAST(months AS INTEGER) AS months, CAST(atRisk AS BIGINT) AS atRisk, ended,
+       (SELECT product(1 - b.ended / b.atRisk) FROM ends b WHERE b.crimeType = a.crimeType AND b.months <= a.months) AS stillOpen
+FROM ends a WHERE ended > 0"""

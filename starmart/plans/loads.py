@@ -31,7 +31,16 @@ from starmart.plans.staging import (
     stage_records_frame,
 )
 from starmart.sources.catalog import MissingTable, Warehouse
-from starmart.sources.feeds import FEED_SCHEMAS, OUTCOME_LINES, read_raw, require_columns
+from starmart.sources.delivery import Layout
+from starmart.sources.feeds import (
+    AIR_READINGS,
+    CRIME_RECORDS,
+    OUTCOME_LINES,
+    POLICE_FORCES,
+    POLLUTANT_NORMS,
+    read_raw,
+    require_columns,
+)
 
 # Natural keys of the dimensions that can be merged in place.
 MERGE_KEYS = {
@@ -41,6 +50,19 @@ MERGE_KEYS = {
     S.D_CRIME_OUTCOME_TYPE: ["outcome"],
 }
 
+#: The feeds that each table is built from, besides the tables that it depends on.
+TABLE_FEEDS = {
+    S.D_TIME: (CRIME_RECORDS, AIR_READINGS),
+    S.D_LOCATION: (CRIME_RECORDS,),
+    S.D_CRIME_TYPE: (CRIME_RECORDS,),
+    S.D_AIR_POLLUTION_TYPE: (AIR_READINGS, POLLUTANT_NORMS),
+    S.D_CRIME_OUTCOME_TYPE: (OUTCOME_LINES,),
+    S.D_SOURCE: (POLICE_FORCES,),
+    S.F_AIR_QUALITY: (AIR_READINGS,),
+    S.F_CRIME: (CRIME_RECORDS, OUTCOME_LINES),
+    S.F_CRIME_DETAIL: (CRIME_RECORDS, OUTCOME_LINES),
+}
+
 STAGED_RECORDS = "stg_crime_records"
 STAGED_OUTCOMES = "stg_outcomes"
 STAGED_AIR = "stg_air_readings"
@@ -59,7 +81,7 @@ class Loader:
         self.warehouse = warehouse
         # Row counts of tables this loader wrote, when known without another job.
         self.written_rows: dict[str, int] = {}
-        self.feeds_checked = False
+        self.feeds_checked: set[str] = set()
 
     # -------------------------------------------------------------- staging
     def stage_feeds(self) -> None:
@@ -100,19 +122,20 @@ class Loader:
             return m.dimension(table)
         raise ValueError(f"unknown table {table!r}; expected one of {', '.join(S.LOAD_ORDER)}")
 
-    def check_feeds(self) -> None:
-        """Fail if the stored feeds lack a column that the loads need (once for each loader)."""
-        if self.model.air_source and not self.feeds_checked:
+    def check_feeds(self, table: str) -> None:
+        """Fail if a stored feed lacks a column that a table needs (each feed once for a loader)."""
+        if self.model.air_source:
             data_dir, _ = self.model.air_source
-            for name in FEED_SCHEMAS:
-                require_columns(read_raw(self.model.spark, data_dir, name, declared=False), name)
-            self.feeds_checked = True
+            for name in TABLE_FEEDS[table]:
+                if name not in self.feeds_checked:
+                    require_columns(read_raw(self.model.spark, data_dir, name, declared=False), name)
+                    self.feeds_checked.add(name)
 
     def load(self, table: str, mode: str = "overwrite") -> DataFrame:
         """Build one table and write it (replacing its rows by default)."""
         if table not in S.TABLE_SCHEMAS:
             raise ValueError(f"unknown table {table!r}; expected one of {', '.join(S.LOAD_ORDER)}")
-        self.check_feeds()
+        self.check_feeds(table)
         df = self.build(table)
         stored = self.warehouse.write(df, table, mode=mode, schema=S.TABLE_SCHEMAS[table])
         known = self.model.dim_rows.get(table)
@@ -334,14 +357,28 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--recreate", action="store_true", help="drop and recreate all tables first")
     parser.add_argument("--files", action="store_true", help="the input is a delivery of CSV and text files")
     parser.add_argument("--small", action="store_true", help="with --files: load the small sample files")
+    parser.add_argument("--layout", help="with --files: a JSON file that lists the delivery's own file and column names")
+    parser.add_argument("--legacy", action="store_true",
+                        help="with 'all': store the tables as legacy reports expect them")
     parser.add_argument("--keep-ids", action="store_true",
                         help="for a dimension: add new members only, keeping stored ids")
     args = parser.parse_args(argv)
+    if args.legacy and args.table != "all":
+        parser.error("--legacy loads all tables")
     spark = SparkSession.builder.appName(f"starmart-load-{args.table}").getOrCreate()
-    model = (StarModel.from_files(spark, args.input, small=args.small) if args.files
-             else StarModel.from_dir(spark, args.input))
-    loader = Loader(model, Warehouse(spark, args.warehouse, args.database))
-    if args.table == "all":
+    if args.files:
+        layout = Layout.read(spark, args.layout) if args.layout else Layout()
+        model = StarModel.from_files(spark, args.input, small=args.small, layout=layout)
+    else:
+        model = StarModel.from_dir(spark, args.input)
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    loader = Loader(model, warehouse)
+    if args.legacy:
+        if args.recreate:
+            warehouse.drop_tables(S.LOAD_ORDER)
+        load_legacy_tables(model, warehouse)
+        print(f"{S.F_CRIME}: {warehouse.row_count(S.F_CRIME)} rows")
+    elif args.table == "all":
         loader.load_all(recreate=args.recreate).show(truncate=False)
     else:
         stored = loader.merge_dimension(args.table) if args.keep_ids else loader.load(args.table)

@@ -14,7 +14,7 @@ and reports that need it.  Facts are resolved Spark-first:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ from starmart.operators.relational import (
 from starmart.plans import schemas as S
 from starmart.plans.staging import STAGED_FEEDS_SQL, parse_outcomes_frame, stage_air_frame, stage_records_frame
 from starmart.sources.catalog import Warehouse
-from starmart.sources.delivery import read_delivery
+from starmart.sources.delivery import Layout, read_delivery
 from starmart.sources.feeds import (
     AIR_READINGS,
     CRIME_RECORDS,
@@ -86,6 +86,8 @@ class StarModel:
         # Where the air feed's files are, when known: its stored column order decides the
         # tracked pollutants, so it is read from the files rather than from a schema.
         self.air_source: tuple[str, str] | None = None
+        # What pollutants are called in the norms and in reports, where that isn't the column's name.
+        self.pollutant_names: Mapping[str, str] = {}
         # Row counts of the dimensions numbered so far (known without extra jobs); they
         # decide which lookups broadcast the dimension.
         self.dim_rows: dict[str, int] = {}
@@ -106,16 +108,19 @@ class StarModel:
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, folder: str, feed_ids: Sequence[int] | None = None, small: bool = False
+        cls, spark: SparkSession, folder: str, feed_ids: Sequence[int] | None = None, small: bool = False,
+        layout: Layout = Layout(),
     ) -> StarModel:
         """Read the CSV and text files of a delivery (see :mod:`starmart.sources.delivery`)."""
-        return cls(spark, *read_delivery(spark, folder, feed_ids, small))
+        model = cls(spark, *read_delivery(spark, folder, feed_ids, small, layout))
+        model.pollutant_names = layout.columns.get(AIR_READINGS, {})
+        return model
 
     def restricted(self, records: DataFrame, lines: DataFrame) -> StarModel:
         """The same model over other record and outcome feeds (e.g. rows published by a date)."""
         model = StarModel(self.spark, records, lines, self.raw_air, self.raw_norms, self.raw_forces,
                           self.include_outcome_months)
-        model.air_source = self.air_source
+        model.air_source, model.pollutant_names = self.air_source, self.pollutant_names
         return model
 
     # ------------------------------------------------------------------ staged feeds
@@ -191,7 +196,7 @@ class StarModel:
 
     @cached_property
     def d_air_pollution_type(self) -> DataFrame:
-        header = header_rows(self.spark, self.tracked_pollutants)
+        header = header_rows(self.spark, [self.pollutant_names.get(p, p) for p in self.tracked_pollutants])
         norms = self.raw_norms.select(F.col("pollution_type").alias("name"), F.col("norm").cast("int"))
         # The three tracked names are the small side; the norm seed is joined to them.
         joined = join_using(norms, F.broadcast(header), "name")
@@ -365,6 +370,14 @@ def labelled_crime_fact(wh: Warehouse) -> DataFrame:
     return named.select(*NATURAL_KEYS, "count")
 
 
+def labelled_air_fact(wh: Warehouse) -> DataFrame:
+    """The stored air fact with its months, and its pollutants with their norms."""
+    return star_join(wh.read(S.F_AIR_QUALITY), [
+        (wh.read(S.D_TIME), "timeId", ["year", "month"]),
+        (wh.read(S.D_AIR_POLLUTION_TYPE), "typeId", ["pollutionType", "norm"]),
+    ]).select("year", "month", "pollutionType", "norm", "normExceeded")
+
+
 # ---------------------------------------------------------------------- reference SQL
 # DuckDB SQL stating the dimensions, the detail fact and the air fact over the staged feeds.
 

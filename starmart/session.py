@@ -53,6 +53,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def session_time_zone(spark: SparkSession) -> str:
     """The session time zone, in which month() and year() read timestamps."""
     return spark.conf.get("spark.sql.session.timeZone") or os.environ.get("TZ", "UTC")

@@ -8,14 +8,15 @@ write first conforms the DataFrame to the stored table's schema by name.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.operators.relational import conform_schema
-from starmart.session import scratch_dir
+from starmart.session import remove_dir, scratch_dir
 
 
 class MissingTable(RuntimeError):
@@ -29,6 +30,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        # Folders of tables that this object brought into use, oldest first.
+        self.replaced: list[str] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_db'")
 
     @classmethod
@@ -37,6 +40,52 @@ class Warehouse:
         safe = "".join(ch if ch.isalnum() else "_" for ch in label)
         return cls(spark, scratch_dir(spark, safe), f"starmart_{safe}_{uuid.uuid4().hex[:10]}")
 
+    @contextmanager
+    def replacement(self, names: Iterable[str]) -> Iterator[Warehouse]:
+        """A new, empty warehouse to load tables into, which then take the place of this one's.
+
+        Readers see the old tables until the block ends without an error and all the named tables
+        are there.  Then each name is switched to its new table in the catalog alone.  If anything
+        fails, all names keep, or get back, their old tables, and what the block stored is removed.
+        The tables replaced last stay on disk, so queries that read them can finish."""
+        version = uuid.uuid4().hex[:12]
+        new = Warehouse(self.spark, f"{self.root}/version-{version}", f"{self.database}_{version}")
+        names = list(names)
+        before = {name: self.stored_at(name) for name in names if self.exists(name)}
+        try:
+            yield new
+            missing = [name for name in names if not new.exists(name)]
+            if missing:
+                raise MissingTable(f"the replacement lacks {', '.join(missing)}")
+            for name in names:
+                self.switch(name, new.schema(name), new.location(name))
+        except BaseException:
+            for name in names:
+                if name in before and self.stored_at(name) != before[name]:
+                    self.switch(name, new.schema(name), before[name])
+                elif name not in before:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            remove_dir(self.spark, new.root)
+            raise
+        finally:
+            self.spark.sql(f"DROP DATABASE `{new.database}` CASCADE")
+        self.replaced.append(new.root)
+        while len(self.replaced) > 2:
+            remove_dir(self.spark, self.replaced.pop(0))
+
+    def stored_at(self, name: str) -> str:
+        """The folder that a table's rows are read from now."""
+        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(name)}").where("col_name = 'Location'")
+        return rows.first()["data_type"]
+
+    def switch(self, name: str, schema: StructType, location: str) -> None:
+        """Let a name stand for the table stored in another folder."""
+        if self.exists(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
+        else:
+            self.create_table(name, schema, location=location)
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -59,7 +108,8 @@ class Warehouse:
         self.create_table(name, stored)
         return True
 
-    def create_table(self, name: str, schema: StructType, bucket_by: str | None = None, buckets: int = 0) -> None:
+    def create_table(self, name: str, schema: StructType, bucket_by: str | None = None, buckets: int = 0,
+                     location: str | None = None) -> None:
         """CREATE TABLE IF NOT EXISTS, as Parquet, with the declared columns.
 
         With ``bucket_by`` the rows are stored hash-bucketed (and sorted) by that column, so
@@ -71,7 +121,7 @@ class Warehouse:
             clustered = f" CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) "
-            f"USING parquet{clustered} LOCATION '{self.location(name)}'"
+            f"USING parquet{clustered} LOCATION '{location or self.location(name)}'"
         )
 
     def create_tables(self, schemas: dict[str, StructType], names: Iterable[str] | None = None) -> None:

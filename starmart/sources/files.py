@@ -25,12 +25,15 @@ def scan_csv(
     spark: SparkSession,
     path: str | Sequence[str],
     types: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """A header CSV; with ``types`` ({column: spark type}) only those columns, converted safely.
 
     Each path is read by its own header, so files may order their columns differently.  A path
-    may be a folder of part files; they must share one header, or the scan fails."""
-    options = {**CSV_FORMAT, "multiLine": True, "nullValue": _NULL_MARK, "enforceSchema": False}
+    may be a folder of part files; they must share one header, or the scan fails.
+    Values may hold line breaks; ``line_breaks=False`` rules that out, and lets several tasks read
+    one large file."""
+    options = {**CSV_FORMAT, "multiLine": line_breaks, "nullValue": _NULL_MARK, "enforceSchema": False}
     frames = []
     for one in [path] if isinstance(path, str) else path:
         raw = spark.read.csv(one, inferSchema=types is None, **options)

@@ -9,7 +9,10 @@ from pyspark.errors import AnalysisException
 
 from starmart.operators.relational import SchemaMismatch
 from starmart.plans.model import StarModel
-from starmart.sources.delivery import read_delivery
+from starmart.plans.loads import main
+from starmart.sources.catalog import MissingTable, Warehouse
+from starmart.sources.delivery import Layout, read_delivery
+from starmart.sources.feeds import POLLUTANTS
 from starmart.sources.files import CSV_FORMAT, scan_csv
 
 # Made-up values that a CSV file must carry unchanged.
@@ -64,3 +67,63 @@ def test_csv_keeps_any_text(spark, tmp_path):
     rows.repartition(3).write.csv(f"{tmp_path}/texts", **CSV_FORMAT)
     found = scan_csv(spark, f"{tmp_path}/texts", {"text": "string", "id": "long"})
     assert {r["id"]: r["text"] for r in found.collect()} == dict(enumerate(ODD_TEXTS))
+
+
+def test_files_and_columns_by_other_names(spark, delivery):
+    """Made-up names, some with characters that mean something to Spark."""
+    write(delivery, "City 1.csv", "Where,Month,Ref (id),LSOA code,LSOA name,Crime type\nMill Lane,2019-01,a,E1,Area 1,Drugs\n")
+    write(delivery, "Air.csv", "Ozone (ug/m3),PM2.5,station,Month (text),n,o,d,q,s\n8,1,S,2019-01,2,3,4,5,6\n")
+    write(delivery, "Norms.csv", "pollutionType,norm\nOzone (ug/m3),5\n")
+    write(delivery, "layout.json", """{"files": {"records-0.csv": "City 1.csv", "air_readings.csv": "Air.csv",
+        "pollutant_norms.csv": "Norms.csv"}, "line_breaks": false, "columns": {
+        "crime_records": {"Crime ID": "Ref (id)", "Location": "Where"}, "pollutant_norms": {"pollution_type": "pollutionType"},
+        "air_readings": {"month": "Month (text)", "ozone": "Ozone (ug/m3)", "pm25": "PM2.5", "nitric_oxide": "n",
+        "nitrogen_dioxide": "d", "oxides_of_nitrogen": "o", "pm10": "q", "sulphur_dioxide": "s"}}}""")
+    layout = Layout.read(spark, f"{delivery}/layout.json")
+    model = StarModel.from_files(spark, delivery, [0], layout=layout)
+    assert model.raw_records.select("crime_id", "location").collect() == [("a", "Mill Lane")]
+    assert model.tracked_pollutants == ["nitrogen_dioxide", "ozone", "pm10"] and model.raw_air.first()["ozone"] == 8
+    assert model.d_air_pollution_type.collect() == [(1, "Ozone (ug/m3)", 5)]
+    with pytest.raises(SchemaMismatch, match="No such heading"):
+        read_delivery(spark, delivery, layout=Layout(columns={"crime_records": {"Month": "No such heading"}}))
+    with pytest.raises(AnalysisException, match="Gone.csv"):
+        read_delivery(spark, delivery, layout=Layout({"air_readings.csv": "Gone.csv"}))
+
+
+def test_samples_share_the_full_norms_and_forces(spark, delivery):
+    for name in ("pollutant_norms1000.csv", "police_forces1000.csv"):
+        write(delivery, name, "nothing\n")
+    assert [df.count() for df in read_delivery(spark, delivery, small=True)] == [2, 2, 1, 1, 2]
+
+
+def test_command_line_loads_a_legacy_warehouse(spark, delivery, tmp_path, capsys):
+    write(delivery, "air_readings.csv", ",".join(["month", "station", *POLLUTANTS]) + "\n2019-01,S,1,2,3,4,5,6,7\n")
+    main(["all", delivery, f"{tmp_path}/warehouse", "--files", "--legacy", "--database", "legacy_by_command"])
+    assert "f_crime: 0 rows" in capsys.readouterr().out
+    assert Warehouse(spark, f"{tmp_path}/warehouse", "legacy_by_command").row_count("d_location") == 2
+
+
+def test_readers_keep_old_tables_until_all_are_new(spark):
+    warehouse = Warehouse.fresh(spark, "replaced")
+    rows = lambda n: spark.range(n)
+
+    def replace(sizes):
+        with warehouse.replacement(["one", "two"]) as new:
+            for name, n in sizes.items():
+                new.write(rows(n), name)
+                assert not warehouse.exists(name) or warehouse.row_count(name) == before[name]
+            running.append(warehouse.read("one") if warehouse.exists("one") else rows(1))
+
+    before, running = {}, []
+    with pytest.raises(MissingTable, match="two"):
+        replace({"one": 1})
+    assert not warehouse.exists("one")
+    for n in (3, 5, 4):
+        replace({"one": n, "two": n + 1})
+        before = {"one": n, "two": n + 1}
+        assert {name: warehouse.row_count(name) for name in before} == before
+        # A query that was planned before still finds the old rows.
+        assert running[-1].count() in (1, 3, 5)
+    with pytest.raises(MissingTable):
+        replace({"one": 9})
+    assert {name: warehouse.row_count(name) for name in before} == before
