@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common import table
-from starmart.llm.graph import components, in_blocks, forest
+from starmart.llm.graph import forest, in_blocks
+from starmart.operators.components import components
 from starmart.session import checkpoint_root
 
 COSINE = 0.9

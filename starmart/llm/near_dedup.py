@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common import passes, stable_row_id, table
-from starmart.llm.graph import components, forest, in_blocks, whole_blocks
+from starmart.llm.graph import forest, in_blocks, whole_blocks
 from starmart.llm.shingles import mixed, shingles_of
+from starmart.operators.components import components
 from starmart.session import checkpoint_root
 
 SIMILARITY = 0.8

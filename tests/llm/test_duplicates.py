@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import embeddings, near_dedup
 from starmart.llm.exact_dedup import drop_duplicates, mark_duplicates
-from starmart.llm.graph import components, in_blocks
+from starmart.llm.graph import in_blocks
 from starmart.session import scratch_dir
 from rows import frame, words
 
@@ -100,13 +100,6 @@ def test_near_groups_of_odd_rows(spark, odd_docs, no_docs):
     assert near_dedup.mark_near_duplicates(no_docs).count() == 0
 
 
-def test_components_of_long_chains_and_stars(spark):
-    chain = [(i, i + 1) for i in range(100, 160)]
-    star = [(1, i) for i in range(2, 60)] + [(7, None)]
-    found = dict(components(spark.createDataFrame(chain + star, "a long, b long")).collect())
-    assert found == {i: 100 for i in range(100, 161)} | {i: 1 for i in range(1, 60)}
-
-
 @pytest.mark.parametrize("n", [1, 2, 10, 11, 25, 95])
 def test_all_rows_of_a_key_meet_once(spark, n):
     rows = in_blocks(spark.range(n).withColumn("key", F.lit(1)), ["key"], "id", 10).collect()
