@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,6 +146,11 @@ class Loader:
             self.written_rows.pop(table, None)
         return stored
 
+    def load_dimensions(self, tables: Iterable[str]) -> None:
+        """Load several dimensions at the same time, as none of them needs another."""
+        with ThreadPoolExecutor(len(S.DIMENSIONS)) as pool:
+            list(pool.map(self.load, tables))
+
     def merge_dimension(self, table: str) -> DataFrame:
         """Add this run's new members to a stored dimension, keeping every existing id.
 
@@ -176,9 +182,10 @@ class Loader:
         wh.create_tables(S.TABLE_SCHEMAS, S.LOAD_ORDER)
         if stage:
             self.stage_feeds()
+        self.load_dimensions(S.DIMENSIONS)
         counts = []
         for table in S.LOAD_ORDER:
-            stored = self.load(table)
+            stored = wh.read(table) if table in S.DIMENSIONS else self.load(table)
             known = self.written_rows.get(table)
             counts.append((table, known if known is not None else stored.count()))
         return wh.spark.createDataFrame(counts, "tableName string, rows bigint")
@@ -190,8 +197,7 @@ def _fresh(spark: SparkSession, data_dir: str, label: str) -> Loader:
 
 def _load_with_dependencies(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     loader = _fresh(spark, data_dir, table)
-    for dep in S.FACT_DEPENDENCIES.get(table, ()):
-        loader.load(dep)
+    loader.load_dimensions(S.FACT_DEPENDENCIES.get(table, ()))
     return loader.load(table)
 
 
@@ -256,8 +262,7 @@ def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_one_table(spark: SparkSession, data_dir: str, table: str = S.F_CRIME) -> DataFrame:
     """Load one named table into a warehouse whose needed dimensions are already loaded."""
     loader = _fresh(spark, data_dir, "one")
-    for dep in S.FACT_DEPENDENCIES.get(table, ()):
-        loader.load(dep)
+    loader.load_dimensions(S.FACT_DEPENDENCIES.get(table, ()))
     stored = loader.load(table)
     return spark.createDataFrame([(table, stored.count())], "tableName string, rows bigint")
 

@@ -98,6 +98,7 @@ def test_samples_share_the_full_norms_and_forces(spark, delivery):
 
 def test_command_line_loads_a_legacy_warehouse(spark, delivery, tmp_path, capsys):
     write(delivery, "air_readings.csv", ",".join(["month", "station", *POLLUTANTS]) + "\n2019-01,S,1,2,3,4,5,6,7\n")
+    write(delivery, "pollutant_norms.csv", "norm,pollution_type\n50,pm10\n")
     main(["all", delivery, f"{tmp_path}/warehouse", "--files", "--legacy", "--database", "legacy_by_command"])
     assert "f_crime: 0 rows" in capsys.readouterr().out
     assert Warehouse(spark, f"{tmp_path}/warehouse", "legacy_by_command").row_count("d_location") == 2
