@@ -81,21 +81,6 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> Data
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def group_count_column(df: DataFrame, keys: Sequence[str], column: str, name: str = "crimes") -> DataFrame:
-    """Non-NULL values of ``column`` per group (not distinct values)."""
-    return df.groupBy(*keys).agg(F.count(quoted(column)).alias(name))
-
-
-def total_count(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One row with the row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def total_sum(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
-    """One row with the sum of ``column`` (NULLs ignored), cast to bigint."""
-    return df.agg(F.sum(quoted(column)).cast("long").alias(name or f"{column}Sum"))
-
-
 def unpivot_positional(
     df: DataFrame, ids: Sequence[str], cols: Sequence[str], pos: str = "pos", value: str = "value"
 ) -> DataFrame:

@@ -117,12 +117,9 @@ def _record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome lines whose crime id matches no record of either force, written to a quarantine."""
-    known = _record_ids(spark, data_dir).withColumn("known", F.lit(True))
-    wh = Warehouse.fresh(spark, "orphans")
-    checked = wh.write(_lines(spark, data_dir).join(known, "crimeId", "left").select(
-        "line", "crimeId", "sourceId", "publishedAt", F.coalesce("known", F.lit(False)).alias("known")),
-        "checked_outcome_lines")
-    return wh.write(checked.where(~F.col("known")).drop("known"), "quarantine_orphan_outcomes")
+    lost = _lines(spark, data_dir).join(_record_ids(spark, data_dir), "crimeId", "left_anti")
+    return Warehouse.fresh(spark, "orphans").write(
+        lost.select("line", "crimeId", "sourceId", "publishedAt"), "quarantine_orphan_outcomes")
 
 
 def crimes_without_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import flag_exceeds
-from starmart.operators.joins import join_using, lookup, star_join
+from starmart.operators.joins import join_using, lookup_composite_key, lookup_key, lookup_partial_key, star_join
 from starmart.operators.keys import assign_small_dense_ids, dense_ids_counted
 from starmart.operators.relational import (
     SchemaMismatch,
@@ -268,24 +268,24 @@ class StarModel:
         return self.weighted_pairs()
 
     def _time_id(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup(rows, self.d_time, [("year", "year"), ("month", "month")], as_col="timeId",
-                      how=how, dim_rows=self.rows_of("d_time"))
+        return lookup_composite_key(rows, self.d_time, ["year", "month"], as_col="timeId", how=how,
+                                    dim_rows=self.rows_of("d_time"))
 
     def _location_id(self, rows: DataFrame, how: str = "inner", exact: bool = True) -> DataFrame:
-        dim = self.d_location
-        return lookup(rows, dim, [("lsoaCode", "lsoaCode"), ("lsoaName", "lsoaName")],
-                      null_safe=[("locationType", "locationType")] if exact else [],
-                      as_col="locationId", how=how)
+        area = ["lsoaCode", "lsoaName"]
+        if not exact:
+            return lookup_partial_key(rows, self.d_location, area, as_col="locationId", how=how)
+        return lookup_composite_key(rows, self.d_location, area, null_safe=[("locationType", "locationType")],
+                                    as_col="locationId", how=how)
 
     def _type_id(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         dim = self.d_crime_type
-        return lookup(rows, dim, [("crimeType", "crimeType")], as_col="crimeTypeId", how=how,
-                      dim_rows=self.rows_of("d_crime_type"))
+        return lookup_key(rows, dim, "crimeType", as_col="crimeTypeId", how=how, dim_rows=self.rows_of("d_crime_type"))
 
     def _outcome_id(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         dim = self.d_crime_outcome_type
-        return lookup(rows, dim, [("outcome", "outcome")], as_col="outcomeId", how=how,
-                      dim_rows=self.rows_of("d_crime_outcome_type"))
+        return lookup_key(rows, dim, "outcome", as_col="outcomeId", how=how,
+                          dim_rows=self.rows_of("d_crime_outcome_type"))
 
     def resolve_ids(self, natural: DataFrame, exact: bool = True) -> DataFrame:
         """Natural keys to dimension ids (inner lookups) on already aggregated rows."""

@@ -30,6 +30,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        # Whether the root was made for this object alone.
+        self.own = False
         # Folders of tables that this object brought into use, oldest first.
         self.replaced: list[str] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_db'")
@@ -38,7 +40,9 @@ class Warehouse:
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> Warehouse:
         """A new, empty warehouse in the session's shared scratch folder."""
         safe = "".join(ch if ch.isalnum() else "_" for ch in label)
-        return cls(spark, scratch_dir(spark, safe), f"starmart_{safe}_{uuid.uuid4().hex[:10]}")
+        made = cls(spark, scratch_dir(spark, safe), f"starmart_{safe}_{uuid.uuid4().hex[:10]}")
+        made.own = True
+        return made
 
     @contextmanager
     def replacement(self, names: Iterable[str]) -> Iterator[Warehouse]:
@@ -86,6 +90,13 @@ class Warehouse:
         else:
             self.create_table(name, schema, location=location)
 
+    def remove(self) -> None:
+        """Drop the database with all its tables, and remove the rows of a warehouse made by
+        :meth:`fresh`.  Those of any other stay in storage."""
+        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+        if self.own:
+            remove_dir(self.spark, self.root)
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 

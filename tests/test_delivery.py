@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from starmart.operators.relational import SchemaMismatch
 from starmart.plans.model import StarModel
 from starmart.plans.loads import main
+from starmart.session import path_exists
 from starmart.sources.catalog import MissingTable, Warehouse
 from starmart.sources.delivery import Layout, read_delivery
 from starmart.sources.feeds import POLLUTANTS
@@ -104,6 +105,16 @@ def test_command_line_loads_a_legacy_warehouse(spark, delivery, tmp_path, capsys
     assert Warehouse(spark, f"{tmp_path}/warehouse", "legacy_by_command").row_count("d_location") == 2
 
 
+def test_only_scratch_warehouses_lose_their_rows(spark, tmp_path):
+    kept, scratch = Warehouse(spark, f"{tmp_path}/kept", "kept_rows"), Warehouse.fresh(spark, "removed")
+    for warehouse in (kept, scratch):
+        warehouse.write(spark.range(3), "numbers")
+        warehouse.remove()
+        assert not spark.catalog.databaseExists(warehouse.database)
+    assert spark.read.parquet(kept.location("numbers")).count() == 3
+    assert not path_exists(spark, scratch.root)
+
+
 def test_readers_keep_old_tables_until_all_are_new(spark):
     warehouse = Warehouse.fresh(spark, "replaced")
     rows = lambda n: spark.range(n)
