@@ -43,8 +43,7 @@ def profiles(texts: list[str | None], dimensions: int = DIMENSIONS) -> np.ndarra
     """The unit profile of each text, or zeros if it has no letter.
 
     Case does not matter, and whatever stands between two words counts as one space."""
-    runs = letter_runs()
-    clean = [" ".join(runs((t or "").lower())) for t in texts]
+    clean = [" ".join(letter_runs((t or "").lower())) for t in texts]
     clean = [f" {t} " if t else "" for t in clean]
     out = np.zeros((len(texts), dimensions), dtype=np.float32)
     codes = np.frombuffer("".join(clean).encode("utf-32-le", "replace"), dtype=np.uint32)
@@ -77,12 +76,21 @@ def profiles(texts: list[str | None], dimensions: int = DIMENSIONS) -> np.ndarra
     return np.divide(out, length, out=out, where=length > 0)
 
 
+WORDS = re.compile(r"[^\W\d_]+").findall
+
+
 @cache
-def letter_runs() -> Callable[[str], list[str]]:
-    """A function that finds the runs of letters in a text."""
-    # The signs that \w has besides letters and decimal digits: powers, fractions, Roman numerals.
-    numbers = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-    return re.compile(rf"[^\W\d_{numbers}]+").findall
+def letters_only() -> re.Pattern:
+    """A pattern for runs of letters alone.  It also rules out what else \w has besides decimal
+    digits: powers, fractions, Roman numerals.  That is slow, so only texts with such signs need it."""
+    signs = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+    return re.compile(rf"[^\W\d_{signs}]+")
+
+
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters in a text."""
+    runs = WORDS(text)
+    return runs if not runs or "".join(runs).isalpha() else letters_only().findall(text)
 
 
 def prototypes(labelled: DataFrame, fit_texts: int = FIT_TEXTS, dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
