@@ -81,8 +81,8 @@ WORDS = re.compile(r"[^\W\d_]+").findall
 
 @cache
 def letters_only() -> re.Pattern:
-    """A pattern for runs of letters alone.  It also rules out what else \w has besides decimal
-    digits: powers, fractions, Roman numerals.  That is slow, so only texts with such signs need it."""
+    """A pattern for runs of letters alone.  It also rules out what else word characters are besides
+    letters and decimal digits: powers, fractions, Roman numerals.  That is slow, so only texts with such signs need it."""
     signs = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
     return re.compile(rf"[^\W\d_{signs}]+")
 
