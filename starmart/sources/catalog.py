@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.operators.relational import conform_schema
-from starmart.session import remove_dir, scratch_dir
+from starmart.session import path_exists, remove_dir, scratch_dir
 
 
 class MissingTable(RuntimeError):
@@ -120,20 +120,33 @@ class Warehouse:
         return True
 
     def create_table(self, name: str, schema: StructType, bucket_by: str | None = None, buckets: int = 0,
-                     location: str | None = None) -> None:
+                     location: str | None = None, partition_by: str | None = None) -> None:
         """CREATE TABLE IF NOT EXISTS, as Parquet, with the declared columns.
 
         With ``bucket_by`` the rows are stored hash-bucketed (and sorted) by that column, so
         later joins and groupings on it read the table in place instead of shuffling it.
+        With ``partition_by`` each value of that column has a folder of its own, and a write
+        replaces only the values that it has rows of.
         """
+        if self.exists(name):
+            return
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         clustered = ""
         if bucket_by:
             clustered = f" CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
+        if partition_by:
+            clustered += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{partition_by}`)"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) "
             f"USING parquet{clustered} LOCATION '{location or self.location(name)}'"
         )
+        if partition_by and path_exists(self.spark, location or self.location(name)):
+            # An earlier session may have stored rows, which this catalog doesn't know yet.
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+
+    def create_view(self, name: str, query: str) -> None:
+        """Let a name stand for the result of a query over stored tables."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
     def create_tables(self, schemas: dict[str, StructType], names: Iterable[str] | None = None) -> None:
         for name in names or schemas:

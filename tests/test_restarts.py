@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from starmart.functions.months import month_parts
 from starmart.plans import publish, reports
 from starmart.plans import schemas as S
+from starmart.plans.checks import CheckFailed
 from starmart.plans.history import APPLIED, CrimeFactMerger
-from starmart.plans.loads import Loader
+from starmart.plans.loads import OUTCOMES_QUARANTINE, RECORDS_QUARANTINE, Loader
 from starmart.plans.model import StarModel
+from starmart.plans.monthly import MonthlyRun
 from starmart.session import scratch_dir
 from starmart.sources.catalog import MissingTable, Warehouse
 from starmart.sources.feeds import CRIME_RECORDS, FEED_SCHEMAS, FeedMismatch
@@ -75,7 +77,7 @@ def test_a_stopped_merge_starts_afresh(spark, feeds, monkeypatch):
     merger = CrimeFactMerger(wh, air)
     merger.merge("2019-02", records, lines)
     append = wh.append
-    for step in range(1, 9):
+    for step in range(1, 8):
         left = [step]
 
         def stopping(df, name):
@@ -93,6 +95,67 @@ def test_a_stopped_merge_starts_afresh(spark, feeds, monkeypatch):
     assert fact(merger) == AFTER_MARCH
 
 
+def test_a_start_takes_in_earlier_months(spark, feeds):
+    records, lines, air = feeds
+    merger = CrimeFactMerger(Warehouse.fresh(spark, "merge"), air)
+    assert merger.merge("2019-03", records, lines, earlier=True)
+    assert not merger.merge("2019-02", records, lines)
+    assert fact(merger) == AFTER_MARCH
+    with pytest.raises(ValueError):
+        merger.merge("2019-04", records, lines, earlier=True)
+
+
+def test_a_monthly_run_goes_on_where_it_stopped(spark, feeds, monkeypatch):
+    records, lines, _ = feeds
+    # A made-up bad row of each feed; the line has no colon.
+    records = records.unionByName(records.limit(1).withColumn("month", F.lit("soon")).withColumn("crime_id", F.lit(None)))
+    lines = lines.unionByName(lines.limit(1).withColumn("line", F.lit("no label")))
+    air = spark.createDataFrame([], FEED_SCHEMAS["air_readings"])
+    norms = spark.createDataFrame([("ozone", 5)], "pollution_type string, norm int")
+    forces = spark.createDataFrame([(0, "Northshire")], "id bigint, source string")
+    model, wh = StarModel(spark, records, lines, air, norms, forces), Warehouse.fresh(spark, "monthly")
+    run = MonthlyRun(model, wh, scratch_dir(spark, "reports"), start="2019-02")
+    write, step = wh.write, 0
+    while True:
+        step += 1
+        assert step < 100
+        left = [step]
+
+        def stopping(df, name, *args, **kwargs):
+            left[0] -= 1
+            if left[0] == 0:
+                raise InterruptedError(name)
+            return write(df, name, *args, **kwargs)
+
+        monkeypatch.setattr(wh, "write", stopping)
+        try:
+            log = run.run()
+            break
+        except InterruptedError:
+            # Readers find only whole batches.
+            assert wh.row_count(S.F_CRIME_DETAIL) in (0, 1, 3)
+    monkeypatch.setattr(wh, "write", write)
+    expected = {(2019, 2, 2, 4, 1, 1, 1, 1, 1), (2019, 3, 1, 0, 0, 0, 0, 2, 3)}
+    assert {tuple(r) for r in log.collect()} == expected
+    assert {tuple(r) for r in run.run().collect()} == expected
+    assert wh.row_count(S.F_CRIME_DETAIL) == 3
+    assert [wh.row_count(t) for t in (RECORDS_QUARANTINE, OUTCOMES_QUARANTINE)] == [1, 1]
+    report = spark.read.parquet(f"{run.reports}/crimes_by_type_source")
+    assert [tuple(r) for r in report.collect()] == [(3, "Theft", "Northshire")]
+
+
+def test_a_monthly_run_refuses_unknown_forces(spark, feeds):
+    records, lines, _ = feeds
+    air = spark.createDataFrame([], FEED_SCHEMAS["air_readings"])
+    norms = spark.createDataFrame([], "pollution_type string, norm int")
+    forces = spark.createDataFrame([(7, "Southshire")], "id bigint, source string")
+    wh = Warehouse.fresh(spark, "monthly")
+    run = MonthlyRun(StarModel(spark, records, lines, air, norms, forces), wh, scratch_dir(spark, "reports"))
+    with pytest.raises(CheckFailed):
+        run.run()
+    assert wh.row_count(S.F_CRIME_DETAIL) == 0
+
+
 def test_a_merge_resumes_with_other_settings(spark, feeds):
     records, lines, air = feeds
     wh = Warehouse.fresh(spark, "merge")
