@@ -117,7 +117,7 @@ def test_a_monthly_run_goes_on_where_it_stopped(spark, feeds, monkeypatch):
     run = MonthlyRun(model, wh, scratch_dir(spark, "reports"), start="2019-02")
     write, step = wh.write, 0
     while True:
-        step += 1
+        step += 5
         assert step < 100
         left = [step]
 
