@@ -16,7 +16,10 @@ LOCATION_HISTORY = "location_history"
 
 EARTH_METRES = 6_371_000.0
 #: Side of the first cells that are searched for a neighbour, and how much larger the next are.
-FIRST_METRES, WIDER = 500.0, 8
+#: In small steps a position meets few points before its nearest, however densely they lie.
+FIRST_METRES, WIDER = 4.0, 4
+#: So few positions go to all points, rather than the points to them.
+FEW_POSITIONS = 10_000
 
 
 # ---------------------------------------------------------------------- names over time
@@ -109,12 +112,14 @@ def nearest(wanted: DataFrame, points: DataFrame) -> DataFrame:
         "lsoaCode", in_space("longitude", "latitude").alias("there")).checkpoint()
     found, side = [], FIRST_METRES
     steps = F.array(*[F.lit(k) for k in (-1, 0, 1)])
-    while not points.isEmpty() and not left.isEmpty():
+    while (wanting := left.count()) and not points.isEmpty():
         x, y, z = cell_of(F.col("there"), side)
         placed = points.select("*", x.alias("x"), y.alias("y"), z.alias("z"))
         around = left
         for name, cell in zip("xyz", cell_of(F.col("at"), side)):
             around = around.withColumn(name, cell).withColumn("_step", F.explode(steps)).withColumn(name, F.col(name) + F.col("_step"))
+        if wanting <= FEW_POSITIONS:
+            around = F.broadcast(around)
         distance = straight_distance(F.col("at"), F.col("there"))
         best = around.join(placed, ["x", "y", "z"]).groupBy("longitude", "latitude").agg(
             F.min(F.struct(distance.alias("d"), F.col("lsoaCode"))).alias("best")).where(F.col("best.d") <= side).checkpoint()

@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.components import components
 from starmart.plans import areas, hotspots, repairs
@@ -53,6 +54,20 @@ def test_nearest_areas_equal_brute_force(spark):
     assert {r["lsoaCode"] for r in areas.assign_missing_areas(records.where("crime_id <> 'k'")).collect()} == {None}
 
 
+def test_dense_positions_meet_few_others(spark, monkeypatch):
+    draw, met, distance = random.Random(5), spark.sparkContext.accumulator(0), areas.straight_distance
+
+    def counted(d):
+        met.add(1)
+        return d
+
+    monkeypatch.setattr(areas, "straight_distance", lambda a, b: F.udf(counted, "double")(distance(a, b)))
+    rows = [("c", draw.uniform(0, 0.004), draw.uniform(51.5, 51.503), code, None, "t", None) for code in ("E1", None) for _ in range(1500)]
+    found = areas.assign_missing_areas(spark.createDataFrame(rows, RECORD))
+    assert found.where("lsoaCode = 'E1'").count() == 1500
+    assert met.value < 100 * 1500
+
+
 def clusters(points, radius, crowd):
     """Crimes, nearby crimes and mean position of each cluster, by comparing all with all."""
     close = [[j for j, q in enumerate(points) if metres(p, q) <= radius] for p in points]
