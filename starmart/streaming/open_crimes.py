@@ -1,62 +1,35 @@
 """Alerts for crimes that have had no outcome for too long, while both feeds stream in.
 
-Each crime id keeps a little state: when it was first published and when its first outcome line
-was.  A timer on the time of publication closes the wait, so a crime is reported as soon as
-something newer than its due date has been published.  State and reports survive restarts.
+Each micro-batch adds one row per crime id to a table: when it was first published, when its first
+outcome line was, and its newest row.  A crime is reported as soon as something newer than its due
+date has been published.  A replayed batch adds times that are known already and finds its reports
+stored, so stops and restarts neither lose nor repeat a report.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.functions import fixed_width, head_before
 from starmart.plans.staging import CRIME_ID_FIELD
 from starmart.sources.feeds import CRIME_RECORDS, OUTCOME_LINES
 from starmart.streaming.common import StreamPaths, feed_stream, read_table, run_until_caught_up
 
-# The functions below travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 WAIT_DAYS = 180
 DAY_MICROS = 86_400_000_000
+TIMES_SCHEMA = "crimeId string, opened timestamp, told timestamp, newest timestamp"
 REPORT_SCHEMA = "crimeId string, openedAt timestamp, dueAt timestamp"
 
 
-def watcher(wait: int):
-    """A function that updates one crime's state and yields its report when it falls due.
-
-    wait and all times are in microseconds."""
-
-    def watch(key: tuple[str], events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        opened, told, closed = state.get if state.exists else (None, None, False)
-        if closed:
-            return
-        for rows in events:
-            for is_record, time in zip(rows["isRecord"], rows["time"]):
-                if is_record:
-                    opened = time if opened is None else min(opened, time)
-                else:
-                    told = time if told is None else min(told, time)
-        if opened is not None:
-            due = opened + wait
-            # The watermark is a millisecond behind the newest publication.
-            timer = due // 1000 - 1
-            in_time = told is not None and told <= due
-            closed = in_time or timer < state.getCurrentWatermarkMs()
-            if not closed:
-                state.setTimeoutTimestamp(timer)
-            elif not in_time:
-                yield pd.DataFrame({"crimeId": [key[0]], "opened": [opened], "due": [due]})
-        state.update((None if opened is None else int(opened), None if told is None else int(told), bool(closed)))
-
-    return watch
+def overdue(times: DataFrame, wait_days: int) -> DataFrame:
+    """The crimes that had no outcome line up to their due date, if that has passed."""
+    due = F.timestamp_micros(F.unix_micros("openedAt") + wait_days * DAY_MICROS)
+    crimes = times.where(F.col("crimeId").isNotNull()).groupBy("crimeId").agg(
+        F.min("opened").alias("openedAt"), F.min("told").alias("told")).withColumn("dueAt", due)
+    newest = times.agg(F.max("newest").alias("newest"))
+    waited = F.col("told").isNull() | (F.col("told") > F.col("dueAt"))
+    return crimes.where(waited).join(F.broadcast(newest), F.col("dueAt") < F.col("newest")).select("crimeId", "openedAt", "dueAt")
 
 
 def stream_open_crimes_job(
@@ -71,18 +44,22 @@ def stream_open_crimes_job(
 
     Files must land in order of publication.  A crime is reported once, when ``wait_days`` have
     passed since its first record without an outcome line; later lines and records change nothing."""
-    time = F.unix_micros("published_at").alias("time")
+    at, never = F.col("published_at"), F.lit(None).cast("timestamp")
     records = feed_stream(spark, records_landing, CRIME_RECORDS, files_per_trigger).select(
-        F.col("crime_id").alias("crimeId"), F.lit(True).alias("isRecord"), time, "published_at")
-    lines = feed_stream(spark, lines_landing, OUTCOME_LINES, files_per_trigger).where(F.length("line") > 0).select(
-        fixed_width(head_before("line", ":"), *CRIME_ID_FIELD).alias("crimeId"), F.lit(False).alias("isRecord"), time, "published_at")
-    # A row as old as the watermark is dropped, so it stays just behind rows published at once.
-    events = records.unionByName(lines).withWatermark("published_at", "1 millisecond")
-    reports = events.groupBy("crimeId").applyInPandasWithState(
-        watcher(wait_days * DAY_MICROS), "crimeId string, opened long, due long", "opened long, told long, closed boolean",
-        "append", GroupStateTimeout.EventTimeTimeout)
-    named = reports.where(F.col("crimeId").isNotNull()).select(
-        "crimeId", F.timestamp_micros("opened").alias("openedAt"), F.timestamp_micros("due").alias("dueAt"))
-    run_until_caught_up(named.writeStream.format("parquet").option("path", paths.table("open_crimes"))
+        F.col("crime_id").alias("crimeId"), at.alias("opened"), never.alias("told"), at.alias("newest"))
+    crime_id = F.when(F.length("line") > 0, fixed_width(head_before("line", ":"), *CRIME_ID_FIELD))
+    lines = feed_stream(spark, lines_landing, OUTCOME_LINES, files_per_trigger).select(
+        crime_id.alias("crimeId"), never.alias("opened"), at.alias("told"), at.alias("newest"))
+    times_path, reports_path = paths.table("crime_times"), paths.table("open_crimes")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("crimeId").agg(
+            F.min("opened").alias("opened"), F.min("told").alias("told"), F.max("newest").alias("newest")
+        ).write.mode("append").parquet(times_path)
+        found = overdue(read_table(spark, times_path, TIMES_SCHEMA), wait_days)
+        known = read_table(spark, reports_path, REPORT_SCHEMA).select("crimeId")
+        found.join(known, "crimeId", "left_anti").write.mode("append").parquet(reports_path)
+
+    run_until_caught_up(records.unionByName(lines).writeStream.foreachBatch(report)
                         .option("checkpointLocation", paths.checkpoint("open_crimes")))
-    return read_table(spark, paths.table("open_crimes"), REPORT_SCHEMA)
+    return read_table(spark, reports_path, REPORT_SCHEMA)
