@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from starmart.plans import loads
 from starmart.plans import schemas as S
 from starmart.plans.loads import Loader
 from starmart.plans.model import StarModel
@@ -76,3 +77,13 @@ def test_merging_a_dimension_keeps_ids_and_adds_new_members(spark):
     assert sorted(after.values()) == list(range(len(after)))
     with pytest.raises(ValueError):
         Loader(full, wh).merge_dimension(S.F_CRIME)
+
+
+def test_legacy_counts_are_added_up_before_text_is_attached(spark, monkeypatch):
+    given, labelled = [], loads.labelled_crime_fact
+    monkeypatch.setattr(loads, "labelled_crime_fact", lambda wh, *fact: given.append((wh, *fact)) or labelled(wh, *fact))
+    found = loads.load_legacy_warehouse(spark, data_dir("sf0.001"))
+    (wh, fact), = given
+    stored = wh.read(S.F_CRIME)
+    assert stored.count() == stored.drop("count").distinct().count()
+    assert found.count() == found.drop("count").distinct().count() == fact.count() < stored.count()
