@@ -9,7 +9,7 @@ from starmart.functions.months import month_parts
 from starmart.plans import publish, reports
 from starmart.plans import schemas as S
 from starmart.plans.checks import CheckFailed
-from starmart.plans.history import APPLIED, CrimeFactMerger, buckets_for
+from starmart.plans.history import APPLIED, SETTINGS, CrimeFactMerger, buckets_for
 from starmart.plans.loads import OUTCOMES_QUARANTINE, RECORDS_QUARANTINE, Loader
 from starmart.plans.model import StarModel
 from starmart.plans.monthly import MonthlyRun
@@ -159,6 +159,10 @@ def test_a_monthly_run_refuses_unknown_forces(spark, feeds):
 def test_a_small_history_has_few_buckets(spark, feeds):
     records, lines, _ = feeds
     assert buckets_for(records, lines) < buckets_for(spark.range(10**7), lines) < 100
+    air = spark.createDataFrame([], FEED_SCHEMAS["air_readings"])
+    wh = Warehouse.fresh(spark, "monthly")
+    MonthlyRun(StarModel(spark, records, lines, air, None, None), wh, scratch_dir(spark, "reports"))
+    assert wh.read(SETTINGS).first()["buckets"] == buckets_for(records, lines) < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_a_merge_resumes_with_other_settings(spark, feeds):
