@@ -21,14 +21,28 @@ from starmart.sources.feeds import CRIME_RECORDS, read_feed
 
 RADIUS_METRES, CROWD = 200.0, 5
 CELL = ["crimeType", "x", "y", "z"]
+#: Metres by which rounding may move a cube or a point at the most.
+SLACK = 0.001
 
 
-def around(rows: DataFrame) -> DataFrame:
-    """Each row once for every cube that can hold something within its radius."""
-    for axis in "xyz":
+def around(rows: DataFrame, straight: float, side: float) -> DataFrame:
+    """Each row once for every cube that can hold a point of the globe within a straight distance of it.
+
+    Most cubes around a place lie above or below the ground, or too far away."""
+    far, low, high = F.lit(0.0), F.lit(0.0), F.lit(0.0)
+    for k, axis in enumerate("xyz"):
         step = F.explode(F.array(*[F.lit(k) for k in range(-2, 3)]))
         rows = rows.withColumn("_step", step).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-    return rows
+        start, at = F.col(axis) * F.lit(side), F.col("at")[k]
+        gap = F.greatest(start - at, at - start - F.lit(side), F.lit(0.0))
+        far = far + gap * gap
+        # The ends of the cube nearest to the globe's centre and farthest from it.
+        near = F.greatest(start, -start - F.lit(side), F.lit(0.0))
+        outer = F.greatest(F.abs(start), F.abs(start + F.lit(side)))
+        low, high = low + near * near, high + outer * outer
+        # What is too far along one axis needs no further cubes.
+        rows = rows.where(far <= (straight + SLACK) ** 2)
+    return rows.where((low <= (EARTH_METRES + SLACK) ** 2) & (high >= (EARTH_METRES - SLACK) ** 2))
 
 
 def hotspots(records: DataFrame, radius: float = RADIUS_METRES, crowd: int = CROWD) -> DataFrame:
@@ -41,6 +55,7 @@ def hotspots(records: DataFrame, radius: float = RADIUS_METRES, crowd: int = CRO
     straight = 2 * EARTH_METRES * math.sin(radius / (2 * EARTH_METRES))
     # A little smaller, so that rounding can't put two points farther apart than the radius.
     side = straight / math.sqrt(3) * (1 - 1e-9)
+    reach = lambda rows: around(rows, straight, side)
     placed = records.where(on_the_map()).distinct().groupBy(
         F.col("crime_type").alias("crimeType"), "longitude", "latitude").agg(F.count(F.lit(1)).alias("n"))
     placed = placed.withColumn("at", in_space("longitude", "latitude"))
@@ -53,15 +68,15 @@ def hotspots(records: DataFrame, radius: float = RADIUS_METRES, crowd: int = CRO
     lone = spots.where(F.col("inCell") < crowd)
     theirs = placed.select(*CELL, F.col("at").alias("there"), F.col("n").alias("m"))
     close = straight_distance(F.col("at"), F.col("there")) <= straight
-    reached = around(lone.select("spot", "at", *CELL)).join(theirs, CELL).where(close).groupBy("spot").agg(F.sum("m").alias("m"))
+    reached = reach(lone.select("spot", "at", *CELL)).join(theirs, CELL).where(close).groupBy("spot").agg(F.sum("m").alias("m"))
     dense = lone.join(reached.where(F.col("m") >= crowd).select("spot"), "spot", "left_semi")
     dense = dense.unionByName(crowded).select("spot", "cell", "at", "n", "longitude", "latitude", *CELL).checkpoint()
     theirs = dense.select(*CELL, F.col("at").alias("there"), F.col("cell").alias("other"))
-    links = around(dense.select("cell", "at", *CELL)).join(theirs, CELL).where((F.col("cell") < F.col("other")) & close)
+    links = reach(dense.select("cell", "at", *CELL)).join(theirs, CELL).where((F.col("cell") < F.col("other")) & close)
     together = components(links.select(F.col("cell").alias("a"), F.col("other").alias("b")).distinct())
     named = dense.select("cell").distinct().join(together.withColumnRenamed("node", "cell"), "cell", "left").select(
         "cell", F.coalesce("component", "cell").alias("hotspot")).checkpoint()
-    edge = around(lone.join(dense, "spot", "left_anti").select("spot", "at", "n", *CELL)).join(theirs, CELL).where(close)
+    edge = reach(lone.join(dense, "spot", "left_anti").select("spot", "at", "n", *CELL)).join(theirs, CELL).where(close)
     edge = edge.select("spot", "n", F.col("other").alias("cell")).join(named, "cell").select("spot", "n", "hotspot").distinct()
     nearby = edge.groupBy("hotspot").agg(F.sum("n").alias("nearby"))
     mean = lambda c: (F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c)

@@ -102,6 +102,23 @@ def test_hotspots_equal_brute_force(spark):
     assert hotspots.hotspots(records.limit(0)).count() == 0
 
 
+def test_few_cubes_hold_all_that_is_near(spark):
+    draw, radius, rows = random.Random(4), 200.0, []
+    for k in range(60):
+        lon, lat = draw.uniform(-179, 179), draw.choice([0.0, draw.uniform(-89, 89)])
+        turn, far = draw.uniform(0, 2 * math.pi), math.degrees(draw.uniform(0, radius) / 6_371_000)
+        rows.append((k, lon, lat, lon + far * math.sin(turn) / math.cos(math.radians(lat)), lat + far * math.cos(turn)))
+    side = radius / math.sqrt(3)
+    frame = spark.createDataFrame(rows, "k int, lon double, lat double, lon2 double, lat2 double")
+    placed = frame.withColumns({"at": areas.in_space("lon", "lat"), "there": areas.in_space("lon2", "lat2")}).where(
+        areas.straight_distance(F.col("at"), F.col("there")) <= radius).checkpoint()
+    cubes = hotspots.around(placed.withColumns(dict(zip("xyz", areas.cell_of(F.col("at"), side)))), radius, side)
+    cubes = cubes.withColumn("same", F.array("x", "y", "z") == F.array(*areas.cell_of(F.col("there"), side)))
+    found = cubes.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.count_if("same").alias("hit")).collect()
+    assert len(found) == placed.count() > 50
+    assert all(r["n"] < 60 and r["hit"] == 1 for r in found)
+
+
 def test_ids_with_two_changes_are_found(spark):
     draw = random.Random(2)
     known = ["".join(draw.choices("0123", k=12)) for _ in range(300)]
